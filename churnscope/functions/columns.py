@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -113,3 +113,14 @@ def exact_sum(c: str | Column) -> Column:
 def exact_avg(c: str | Column) -> Column:
     """Mean of a money column in decimal, returned as double."""
     return F.avg(col(c).cast("decimal(38,10)")).cast("double")
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a one-row aggregate to every row of ``df``.
+
+    Joined on a constant key with a broadcast: the right side is a global
+    aggregate, so it holds one row (none when its input was empty: nulls).
+    """
+    k = "_one_row_key"
+    return (df.withColumn(k, F.lit(1))
+            .join(F.broadcast(one_row.withColumn(k, F.lit(1))), k, "left").drop(k))

@@ -53,6 +53,27 @@ DEPENDS: dict[str, list[str]] = {
     "activity_bands": ["customer_features"],
     "risk_engagement_points": ["customer_features"],
     "portfolio_measures": ["customer_features", "customer_360"],
+    "churn_label": ["customer_features"],
+    "interaction_features": ["customer_features"],
+    "model_inputs": ["customer_features", "interaction_features"],
+    "feature_matrix": ["model_inputs"],
+    "cap_outliers": ["model_inputs"],
+    "stratified_split": ["churn_label"],
+    "capped_training_inputs": ["model_inputs", "stratified_split", "cap_outliers"],
+    "robust_scale": ["capped_training_inputs"],
+    "class_weights": ["stratified_split"],
+    "describe_numeric": ["customer_features"],
+    "missing_values": ["customer_360"],
+    "value_counts": ["customer_360"],
+    "feature_histograms": ["customer_features"],
+    "correlation_matrix": ["customer_features"],
+    "target_correlation": ["customer_features", "churn_label"],
+    "box_stats": ["customer_features", "churn_label"],
+    "feature_stats": ["customer_features"],
+    "revenue_trend": ["fct_transactions"],
+    "login_complaint_risk": ["dim_customer_unified", "fct_support_cases"],
+    "match_phone_or_email": [],
+    "orphan_references": [],
 }
 
 

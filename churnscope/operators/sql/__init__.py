@@ -74,6 +74,29 @@ DEPENDS: dict[str, list[str]] = {
     "login_complaint_risk": ["dim_customer_unified", "fct_support_cases"],
     "match_phone_or_email": [],
     "orphan_references": [],
+    "proxy_predictions": ["customer_features", "churn_label"],
+    "held_out_proxy": ["stratified_split", "churn_label"],
+    "binary_metrics": ["held_out_proxy"],
+    "classification_report": ["held_out_proxy"],
+    "confusion_matrix": ["held_out_proxy"],
+    "roc_curve": ["held_out_proxy"],
+    "pr_curve": ["held_out_proxy"],
+    "high_risk_ml_customers": ["proxy_predictions", "customer_360"],
+    "scoring_summary": ["proxy_predictions"],
+    "ml_vs_rule_shares": ["proxy_predictions"],
+    "probability_stats": ["proxy_predictions"],
+    "tier_stats": ["proxy_predictions"],
+    "prediction_tiers": ["proxy_predictions"],
+    "agreement_matrix": ["prediction_tiers"],
+    "agreement_pivot": ["prediction_tiers"],
+    "agreement_rate": ["prediction_tiers"],
+    "disagreements": ["prediction_tiers"],
+    "probability_histogram": ["proxy_predictions"],
+    "probability_ecdf": ["proxy_predictions"],
+    "linear_trend": ["proxy_predictions"],
+    "model_monitoring_run": ["prediction_tiers"],
+    "threshold_alerts": ["model_monitoring_run"],
+    "monitoring_recommendations": ["model_monitoring_run"],
 }
 
 

@@ -103,3 +103,39 @@ def orphan_references(extracts: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _both(obj: str, col: str) -> list[Check]:
+    return [Check(obj, col, "unique"), Check(obj, col, "not_null")]
+
+
+# The declared checks of a warehouse build: keys of every staging view
+# (territories aside), the reference columns that must be present, and the
+# keys of the silver and gold tables.  A missing customer on an invoice fact
+# is only a warning: invoices of unknown customers are kept on purpose.
+DECLARED_CHECKS: list[Check] = [
+    *_both("stg_erp_customers", "customer_id"),
+    *_both("stg_erp_items", "product_id"),
+    *_both("stg_erp_invoices", "transaction_id"),
+    Check("stg_erp_invoices", "customer_id", "not_null"),
+    *_both("stg_crm_contacts", "contact_id"),
+    *_both("stg_crm_cases", "case_id"),
+    *_both("stg_crm_tasks", "task_id"),
+    *_both("stg_app_sessions", "session_id"),
+    *_both("stg_app_events", "event_id"),
+    *_both("stg_branches", "branch_id"),
+    *_both("stg_customer_notes", "note_id"),
+    Check("stg_customer_notes", "customer_email", "not_null"),
+    *_both("dim_customer_unified", "unified_customer_id"),
+    *_both("dim_geography", "geography_key"),
+    *_both("dim_product", "product_key"),
+    *_both("fct_transactions", "transaction_key"),
+    Check("fct_transactions", "unified_customer_id", "not_null", "warn"),
+    *_both("fct_support_cases", "case_key"),
+    *_both("fct_digital_engagement", "engagement_key"),
+    Check("fct_digital_engagement", "unified_customer_id", "not_null"),
+    Check("customer_identity_bridge", "unified_customer_id", "not_null"),
+    *_both("customer_360", "unified_customer_id"),
+    *_both("customer_features", "unified_customer_id"),
+    *_both("high_risk_customers", "unified_customer_id"),
+]

@@ -97,6 +97,7 @@ DEPENDS: dict[str, list[str]] = {
     "model_monitoring_run": ["prediction_tiers"],
     "threshold_alerts": ["model_monitoring_run"],
     "monitoring_recommendations": ["model_monitoring_run"],
+    "bronze_ingestion": [],
 }
 
 

@@ -76,8 +76,8 @@ class Training:
         return self._held_out[name]
 
     # -- cross-validation ---------------------------------------------------
-    def _fold_accuracy(self, fit, fold: int, **params) -> float:
-        train = self.td.train
+    @staticmethod
+    def _fold_accuracy(train: DataFrame, fit, fold: int, **params) -> float:
         rows = rebalance(train.where(F.col("fold") != fold))
         model = fit(rows, **params)
         return accuracy(model.score(train.where(F.col("fold") == fold)))
@@ -85,8 +85,10 @@ class Training:
     def fold_accuracies(self, fit, **params) -> list[float]:
         # The five fits are independent Spark jobs; submitting them together
         # keeps the executors busy while each fit waits on its own stages.
+        # The training rows are built (and written) once, before the threads.
+        train = self.td.train
         with ThreadPoolExecutor(max_workers=FOLDS) as pool:
-            return list(pool.map(lambda k: self._fold_accuracy(fit, k, **params),
+            return list(pool.map(lambda k: self._fold_accuracy(train, fit, k, **params),
                                  range(FOLDS)))
 
     @cached_property

@@ -34,6 +34,10 @@ from churnscope.session import materialise
 
 ACCURACY_TARGET = 0.85
 FOLDS = 5
+# Independent fits submitted at once: model fits on small data spend most of
+# their time in job scheduling, so running several side by side fills the
+# executors; on a large cluster each fit's own stages already fill them.
+PARALLEL_FITS = 10
 # Forest grid: trees x maximum depth x minimum rows to split, in search order.
 GRID = [(t, d, s) for t in (300, 400) for d in (15, 20) for s in (3, 5)]
 PREDICTION_COLUMNS = ["unified_customer_id", "churn_label", "probability", "prediction"]
@@ -91,9 +95,39 @@ class Training:
             return list(pool.map(lambda k: self._fold_accuracy(train, fit, k, **params),
                                  range(FOLDS)))
 
+    def _concurrent_folds(self, settings: list[tuple]) -> list[list[float]]:
+        """Fold accuracies for many (fit, params) settings, all folds of all
+        settings submitted together as concurrent Spark jobs."""
+        train = self.td.train
+        pairs = [(i, k) for i in range(len(settings)) for k in range(FOLDS)]
+
+        def one(pair):
+            i, k = pair
+            fit, params = settings[i]
+            return self._fold_accuracy(train, fit, k, **params)
+
+        with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+            accs = list(pool.map(one, pairs))
+        return [accs[i * FOLDS:(i + 1) * FOLDS] for i in range(len(settings))]
+
     @cached_property
     def cv(self) -> dict[str, list[float]]:
-        return {name: self.fold_accuracies(fit) for name, fit in models.FITTERS.items()}
+        names = list(models.FITTERS)
+        folds = self._concurrent_folds([(models.FITTERS[n], {}) for n in names])
+        return dict(zip(names, folds))
+
+    def fit_all(self) -> None:
+        """Fit the six classifiers and write their held-out predictions, concurrently."""
+        train = self.td.train  # built and written once, before the threads
+
+        def one(name: str) -> DataFrame:
+            if name not in self._fitted:
+                self._fitted[name] = models.FITTERS[name](train)
+            return self.held_out(name)
+
+        todo = [n for n in models.FITTERS if n not in self._held_out]
+        with ThreadPoolExecutor(max_workers=max(len(todo), 1)) as pool:
+            list(pool.map(one, todo))
 
     def cross_validate(self) -> DataFrame:
         rows = [(name, accs) for name, accs in self.cv.items()]
@@ -107,6 +141,7 @@ class Training:
     # -- leaderboard ----------------------------------------------------------
     @cached_property
     def compare_models(self) -> DataFrame:
+        self.fit_all()
         parts = [metrics.binary_metrics(self.held_out(n)).withColumn("model_name", F.lit(n))
                  for n in models.FITTERS]
         board = parts[0]
@@ -135,12 +170,10 @@ class Training:
     def grid_scores(self) -> list[tuple[int, int, int, float]]:
         if not self.grid_ran:
             return []
-        out = []
-        for t, d, s in GRID:
-            accs = self.fold_accuracies(models.fit_random_forest, n_trees=t, max_depth=d,
-                                        min_split=s)
-            out.append((t, d, s, sum(accs) / len(accs)))
-        return out
+        folds = self._concurrent_folds([
+            (models.fit_random_forest, {"n_trees": t, "max_depth": d, "min_split": m})
+            for t, d, m in GRID])
+        return [(t, d, m, sum(a) / len(a)) for (t, d, m), a in zip(GRID, folds)]
 
     def grid_search(self) -> DataFrame:
         scores = self.grid_scores

@@ -136,3 +136,44 @@ def test_score_customers_trains_a_fallback_then_loads_it(spark, sf001, scratch):
     assert tiers.count() == 0
     assert spark.table("high_risk_ml_customers").count() == preds.where(
         F.col("ml_risk_tier") != "Low").count()
+
+
+def _preset(**attrs):
+    """A training run with its learned results given, to test the rules over them."""
+    t = modelling.Training.__new__(modelling.Training)
+    t.__dict__.update(attrs)
+    return t
+
+
+@pytest.mark.parametrize("ensemble, grid, want", [
+    (0.84, True, "soft_vote"),     # a tie with the best single model keeps the ensemble
+    (0.83, True, "tuned_random_forest"),
+    (0.83, False, "fit_adaboost"),
+])
+def test_final_model_rule(ensemble, grid, want):
+    t = _preset(ranking=[("fit_adaboost", 0.84), ("fit_logistic", 0.80)],
+                ensemble_accuracy=ensemble, grid_ran=grid)
+    assert t.final_model == want
+
+
+def test_soft_vote_weights_three_two_one(spark, scratch):
+    # Made-up held-out probabilities of three members for the test.
+    def held(ps):
+        return spark.createDataFrame(
+            [(f"c{i}", i % 2, p, int(p > 0.5)) for i, p in enumerate(ps)],
+            "unified_customer_id string, churn_label int, probability double, prediction int")
+
+    first, second, third = [0.9, 0.2, 0.5], [0.1, 0.8, 0.5], [0.5, 0.5, 0.6]
+
+    class Wh:
+        run_dir = scratch
+
+    t = _preset(ranking=[("a", 0.9), ("b", 0.8), ("c", 0.7)], wh=Wh,
+                _held_out={"a": held(first), "b": held(second), "c": held(third)})
+    rows = {r["unified_customer_id"]: r for r in t.soft_vote.collect()}
+    for i in range(3):
+        r = rows[f"c{i}"]
+        p = (3 * first[i] + 2 * second[i] + third[i]) / 6
+        assert (r["p_first"], r["p_second"], r["p_third"]) == (first[i], second[i], third[i])
+        assert r["probability"] == pytest.approx(p, abs=1e-12)
+        assert r["prediction"] == int(p > 0.5)

@@ -47,7 +47,9 @@ def test_logistic_probabilities_are_the_objective_optimum(run):
     assert np.max(np.abs(spark_p - 1 / (1 + np.exp(-xt @ beta)))) < 1e-3
 
 
-@pytest.mark.parametrize("name", ["fit_logistic", "fit_random_forest", "fit_extra_trees"])
+@pytest.mark.parametrize("name", ["fit_logistic", "fit_random_forest", "fit_extra_trees",
+                                  "fit_adaboost", "fit_gradient_boosting",
+                                  "fit_hist_boosting"])
 def test_held_out_predictions_beat_chance(run, name):
     held = run.held_out(name)
     assert held.columns == ["unified_customer_id", "churn_label", "probability", "prediction"]

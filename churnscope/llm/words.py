@@ -17,6 +17,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Text handled at once in a task; one document may exceed it.
 CHUNK_BYTES = 2 << 20
@@ -146,6 +147,14 @@ def piece_words(path: str) -> PieceWords:
     return PieceWords(path)
 
 
+def unused(table: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the table doesn't have."""
+    taken = {c.lower() for c in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, or in the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

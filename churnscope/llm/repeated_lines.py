@@ -19,8 +19,10 @@ from churnscope.llm.words import chunks, texts, unused
 
 #: Lines whose hashes decide together whether a chunk ends after them.
 ROLLING_LINES = 2
-#: A chunk ends after one line in so many, on average.
-MEAN_LINES = 3
+#: Fewest lines of a chunk, but for a text's last one.
+MIN_LINES = 2
+#: From there on, a chunk ends after one line in so many.
+ENDS_ONE_IN = 2
 #: Shorter chunks say too little to be called a repetition.
 MIN_BYTES = 80
 
@@ -39,7 +41,7 @@ def line_chunks(text: bytes) -> list[list[bytes]]:
         recent[n % ROLLING_LINES] = own
         rolling = (rolling * 3 + own - oldest * 3**ROLLING_LINES) & _MASK
         held.append(line)
-        if (rolling >> 24) % MEAN_LINES == 0:
+        if len(held) >= MIN_LINES and (rolling >> 24) % ENDS_ONE_IN == 0:
             out.append(held)
             held = []
     return [*out, held] if held else out
@@ -48,7 +50,7 @@ def line_chunks(text: bytes) -> list[list[bytes]]:
 def _candidate(chunk: list[bytes]) -> bytes | None:
     """The chunk's content, if it has several lines with words and enough bytes."""
     content = b"".join(chunk).strip()
-    return content if len(content) >= MIN_BYTES and sum(not x.isspace() for x in chunk) > 1 else None
+    return content if len(content) >= MIN_BYTES and sum(not x.isspace() for x in chunk) >= MIN_LINES else None
 
 
 def _chunk_rows(docs: DataFrame, with_content: bool) -> DataFrame:

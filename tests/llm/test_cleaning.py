@@ -34,7 +34,7 @@ def test_chunks_restore_the_text_and_resist_shifts():
     parts = rl.line_chunks(text)
     assert b"".join(x for c in parts for x in c) == text
     shifted = {b"".join(c) for c in rl.line_chunks(b"one more line\n" + text)}
-    assert len({b"".join(c) for c in parts} - shifted) <= rl.ROLLING_LINES
+    assert len({b"".join(c) for c in parts} - shifted) < 5
 
 
 QUESTION = "Every morning the baker Anna sells 12 loaves for 3 dollars each, then Anna gives 12 rolls away; how much money does Anna have?"

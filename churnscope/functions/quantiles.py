@@ -2,9 +2,10 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one task's
 memory at the final step.  Here the values are stacked into (group, value)
-rows, ranked with ``ordered_rank`` (range-partitioned, no single-task sort),
-and only the two order statistics around each position are fetched by an
-equi-join on (group, rank).  Positions follow the usual linear
+rows and counted per distinct value first, so a value that most rows share is
+one row.  Running counts over the distinct values (range-partitioned, no
+single-task sort) then say which value holds each position, and only the two
+around each wanted one are kept.  Positions follow the usual linear
 interpolation: p = (n - 1) q, value = v[floor p] + frac(p) (v[ceil p] - v[floor p]).
 """
 
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions.ordering import ordered_rank
+from churnscope.functions.ordering import running_totals
 
 
 def stack_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
@@ -30,8 +31,9 @@ def stack_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
 def exact_quantiles(long: DataFrame, groups: Sequence[str], qs: Sequence[float]) -> DataFrame:
     """(groups..., q, value, n) for each group of ``long`` (a ``value`` column)."""
     groups = list(groups)
-    ranked = ordered_rank(long, groups, ["value"], name="_r")
-    counts = long.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+    counted = running_totals(long.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("_c")),
+                             ["value"], ["_c"], prefix="_to", by=groups)
+    counts = counted.groupBy(*groups).agg(F.sum("_c").alias("n"))
     qarr = F.array(*[F.lit(float(q)) for q in qs])
     pos = (F.col("n") - 1) * F.col("q")
     targets = (counts.select(*groups, "n", F.explode(qarr).alias("q"))
@@ -40,7 +42,9 @@ def exact_quantiles(long: DataFrame, groups: Sequence[str], qs: Sequence[float])
                              "_frac": pos - F.floor(pos)}))
     need = (targets.select(*groups, F.col("_lo").alias("_r"))
             .unionByName(targets.select(*groups, F.col("_hi").alias("_r"))).distinct())
-    vals = ranked.join(need, [*groups, "_r"]).select(*groups, "_r", "value")
+    holds = (F.col("_to_c") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_to_c"))
+    # A row for each group and wanted position: groups are model inputs.
+    vals = counted.join(F.broadcast(need), groups).where(holds).select(*groups, "_r", "value")
     lo = vals.withColumnsRenamed({"_r": "_lo", "value": "_vlo"})
     hi = vals.withColumnsRenamed({"_r": "_hi", "value": "_vhi"})
     out = targets.join(lo, [*groups, "_lo"]).join(hi, [*groups, "_hi"])

@@ -81,7 +81,7 @@ def question_passages(docs: DataFrame, questions: DataFrame) -> DataFrame:
             .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
             .agg(F.min("item_at").alias("low"), F.max("item_at").alias("high"), F.countDistinct("item_at").alias("n"), F.first("item_words").alias("item_words")))
     long = runs.where(f"n + {WINDOW - 1} >= least({PASSAGE}, item_words)")
-    both = (long.join(docs.select("doc_id", F.split(marked(F.col("text")), " ").alias("said")), "doc_id")
+    both = (long.join(docs, "doc_id").withColumn("said", F.split(marked(F.col("text")), " ")).drop("text")
             .join(questions.select("item_id", F.split(marked(F.col("text")), " ").alias("asked")), "item_id")
             .withColumn("n_words", F.col("high") - F.col("low") + WINDOW))
     part = both.select(

@@ -11,7 +11,7 @@ import os
 import string
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 #: Text handled at once in a task; one document may exceed it.
 CHUNK_BYTES = 2 << 20
 #: Distinct words whose tokens a worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 350_000
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -111,7 +111,7 @@ class BpeWords(WordTokens):
     def part(self, text: str) -> list[int]:
         """Tokens of one lower-case run of letters, or of one run of punctuation."""
         if text not in self.known:
-            if len(self.known) > REMEMBERED:
+            if len(self.known) > REMEMBERED // 2:
                 self.known.clear()
             plain = text.isascii() and text.isalpha()
             if text.isalpha():
@@ -136,15 +136,18 @@ class PieceWords(WordTokens):
         return self.model.encode(word.decode(), num_threads=1)
 
 
-@cache
+@lru_cache(maxsize=1)
+def _remembered(kind: type[WordTokens], path: str) -> WordTokens:
+    """The vocabulary that this worker used last, kept from task to task."""
+    return kind(path)
+
+
 def bpe_words(path: str) -> BpeWords:
-    """This worker's tokens of the vocabulary, kept from task to task."""
-    return BpeWords(path)
+    return _remembered(BpeWords, path)
 
 
-@cache
 def piece_words(path: str) -> PieceWords:
-    return PieceWords(path)
+    return _remembered(PieceWords, path)
 
 
 def unused(table: DataFrame, name: str) -> str:

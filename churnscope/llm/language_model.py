@@ -37,6 +37,8 @@ LANES, WINDOW, PASSES = 96, 32, 3
 BATCH_BYTES = 8 << 20
 END = b""
 
+#: What a task knows of one document's rarer words.
+_SUM = np.dtype([("doc", "<i8"), ("logs", "<f8"), ("n", "<i4"), ("copies", "<i4")])
 _EXCHANGED = {"words": np.uint64, "docs": np.int64, "times": np.int32}
 
 
@@ -70,12 +72,13 @@ def frequent_words(docs: DataFrame, most: int) -> list[bytes]:
 
 
 def _exchange(docs: DataFrame, number: dict[bytes, int], buckets: int) -> DataFrame:
-    """Counts of all words, worked into one row for each document and bucket of words.
+    """Counts of all words, worked into sums for documents.
 
-    ``kind`` 0: of the document ``key``, the sum of log10(count + 1) over its
-    rarer words (``logs``), how many of these are known (``n``) and its copies.
+    ``kind`` 0: for the documents of group ``key``, packed in ``sums``: the sum
+    of log10(count + 1) over a document's rarer words, how many of these are
+    known, and its copies.
     1: the count ``n`` of frequent word ``key``. 2: of the other words with
-    ending ``key``, all (``n``) and the distinct ones (``logs``).
+    ending ``key``, all (``n``) and the ``distinct`` ones.
     """
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,16 +124,35 @@ def _exchange(docs: DataFrame, number: dict[bytes, int], buckets: int) -> DataFr
         copies = np.bincount(of[len(doc) :], minlength=len(docs_))
         total = np.bincount(common, n_common, len(number)).astype(np.int64)
         seen, ending = np.flatnonzero(total), (distinct & np.uint64(0xFF)).astype(np.int64)
-        n_ending, v_ending = np.bincount(ending, count, ENDINGS).astype(np.int64), np.bincount(ending, count > 0, ENDINGS)
-        kinds = np.repeat([0, 1, 2], [len(docs_), len(seen), ENDINGS])
+        n_ending, v_ending = (np.bincount(ending, x, ENDINGS).astype(np.int64) for x in (count, count > 0))
+        packed = np.empty(len(docs_), _SUM)
+        packed["doc"], packed["logs"], packed["n"], packed["copies"] = docs_, logs, known, copies
+        group = docs_ % buckets
+        order = np.argsort(group, kind="stable")
+        groups, first = np.unique(group[order], return_index=True)
+        parts = [x.tobytes() for x in np.split(packed[order], first[1:])] if len(first) else []
+        kinds = np.repeat([0, 1, 2], [len(groups), len(seen), ENDINGS])
         return pa.table({
-            "kind": pa.array(kinds, pa.int32()), "key": np.concatenate((docs_, seen, np.arange(ENDINGS))),
-            "logs": np.concatenate((logs, np.zeros(len(seen)), v_ending)), "n": np.concatenate((known, total[seen], n_ending)),
-            "copies": np.concatenate((copies, np.zeros(len(seen) + ENDINGS, np.int64))),
+            "kind": pa.array(kinds, pa.int32()), "key": np.concatenate((groups, seen, np.arange(ENDINGS))),
+            "n": np.concatenate((np.zeros(len(groups), np.int64), total[seen], n_ending)),
+            "distinct": np.concatenate((np.zeros(len(groups), np.int64), np.ones(len(seen), np.int64), v_ending)),
+            "sums": pa.array(parts + [None] * (len(seen) + ENDINGS), pa.binary()),
         })
 
     sent = docs.mapInArrow(send, "bucket int, words binary, docs binary, times binary, frequent binary, counts binary")
-    return sent.groupBy("bucket").applyInArrow(settle, "kind int, key long, logs double, n long, copies long")
+    return sent.groupBy("bucket").applyInArrow(settle, "kind int, key long, n long, distinct long, sums binary")
+
+
+def _document_sums(found: DataFrame) -> DataFrame:
+    """``key``, ``logs`` and ``n`` of each document, from what all buckets of words say; equal rows share theirs."""
+
+    def add(table: pa.Table) -> pa.Table:
+        part = np.frombuffer(b"".join(table["sums"].to_pylist()), _SUM)
+        docs, of = np.unique(part["doc"], return_inverse=True)
+        logs, n, copies = (np.bincount(of, part[k], len(docs)) for k in ("logs", "n", "copies"))
+        return pa.table({"key": docs, "logs": logs / copies, "n": np.rint(n / copies).astype(np.int64)})
+
+    return found.where("kind = 0").select("key", "sums").groupBy("key").applyInArrow(add, "key long, logs double, n long")
 
 
 def cluster(rows: np.ndarray, classes: int, steps: int = 15) -> np.ndarray:
@@ -263,10 +285,10 @@ def log_likelihoods(docs: DataFrame, frequent: int = FREQUENT, learnt: int = LEA
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("key", F.xxhash64("doc_id", "text"))
     number = {w: i for i, w in enumerate(frequent_words(docs, frequent))}
     found = materialise(_exchange(docs, number, int(spark.conf.get("spark.sql.shuffle.partitions"))), f"{folder}/counts")
-    few = found.where("kind > 0").groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("logs").alias("v")).toPandas()  # frequent words and endings
+    few = found.where("kind > 0").groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("distinct").alias("distinct")).toPandas()  # frequent words and endings
     n, distinct = np.zeros((2, len(number) + ENDINGS))
     at = few["key"].to_numpy(np.int64) + np.where(few["kind"] == 2, len(number), 0)
-    n[at], distinct[at] = few["n"], np.where(few["kind"] == 2, few["v"], 1)
+    n[at], distinct[at] = few["n"], np.where(few["kind"] == 2, few["distinct"], 1)
     all_tokens, all_words = int(n.sum()), int(distinct.sum())
 
     share = min(1.0, learnt / max(1, docs.count()))
@@ -294,9 +316,7 @@ def log_likelihoods(docs: DataFrame, frequent: int = FREQUENT, learnt: int = LEA
             yield pa.record_batch([batch["doc_id"], batch["key"], *out], names=["doc_id", "key", "held_out", "n_tokens", "known", "counted", "local"])
 
     scored = docs.mapInArrow(task, "doc_id long, key long, held_out boolean, n_tokens long, known long, counted double, local double")
-    copies = F.sum("copies")
-    rare = found.where("kind = 0").groupBy("key").agg((F.sum("logs") / copies).alias("logs"), (F.sum("n") / copies).cast("long").alias("n"))
-    return scored.join(rare, "key").select(
+    return scored.join(_document_sums(found), "key").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.col("n")).alias("n_known"), F.lit(all_tokens).cast("long").alias("train_tokens"),
         (F.col("counted") + F.col("logs") - F.col("n_tokens") * float(np.log10(all_tokens + all_words + 1))).alias("base_score"),
         (F.col("local") + F.col("logs")).alias("score"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 #: Text handled at once in a task; one document may exceed it.
 CHUNK_BYTES = 2 << 20
 #: Distinct words whose tokens a worker remembers.
-REMEMBERED = 350_000
+REMEMBERED = 600_000
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

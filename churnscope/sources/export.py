@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from churnscope.sources.extracts import read_extract
 from churnscope.sources.schemas import TABLES
 
+#: Stands for null in CSV files, so that empty text stays apart from it.
+NULL_TEXT = "\u0001"
+
 REPORT_SCHEMA = "table_name string, format string, row_count bigint, column_list string"
 
 
 def write_csv(df: DataFrame, path: str) -> list[str]:
     cols = sorted(df.columns)
     (df.select(*cols).write.mode("overwrite").option("header", True)
-     .option("escape", '"').option("quote", '"')
+     .option("escape", '"').option("quote", '"').option("nullValue", NULL_TEXT)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return cols

@@ -46,9 +46,17 @@ def read_extract(spark: SparkSession, source_dir: str, table: str,
     raise ValueError(f"unknown format {fmt}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A UTF-8 CSV export with a header row; quoted fields may span lines."""
-    raw = (spark.read.option("header", True).option("multiLine", True)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType,
+             null_text: str = "") -> DataFrame:
+    """A UTF-8 CSV export with a header row; quoted fields may span lines.
+
+    Fields that equal ``null_text`` are null. Where that isn't the empty text,
+    empty fields stay empty.
+    """
+    reader = spark.read.option("nullValue", null_text)
+    if null_text:
+        reader = reader.option("emptyValue", "")
+    raw = (reader.option("header", True).option("multiLine", True)
            .option("escape", '"').option("mode", "FAILFAST")
            .csv(path, schema=T.StructType(
                [T.StructField(f.name, T.StringType(), True) for f in sorted(

@@ -32,12 +32,6 @@ def _same_rows(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def _empty_text_as_null(df):
-    """Plain CSV reads an empty text back as null; compare CSV on that footing."""
-    return df.select([F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
-                      if t == "string" else F.col(c) for c, t in df.dtypes])
-
-
 @pytest.fixture(params=["sf0.01", "odd"])
 def tables_dir(request):
     path = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
@@ -91,8 +85,8 @@ def test_export_round_trips(spark, tables_dir, scratch):
         assert report[(t, "csv")]["column_list"] == ",".join(sorted(src.columns))
         assert report[(t, "json")]["column_list"] == ",".join(src.columns)
         assert report[(t, "csv")]["row_count"] == n
-        _same_rows(read_csv(spark, os.path.join(scratch, "csv", t), SCHEMAS[t]),
-                   _empty_text_as_null(src))
+        _same_rows(read_csv(spark, os.path.join(scratch, "csv", t), SCHEMAS[t],
+                            export.NULL_TEXT), src)
         _same_rows(read_json(spark, os.path.join(scratch, "json", t), SCHEMAS[t]), src)
 
 
@@ -104,11 +98,10 @@ def test_export_keeps_awkward_text(spark, scratch):
     df = spark.createDataFrame(rows, SCHEMAS["customer_notes"])
     export.write_csv(df, os.path.join(scratch, "c"))
     export.write_json(df, os.path.join(scratch, "j"))
-    back = read_csv(spark, os.path.join(scratch, "c"), SCHEMAS["customer_notes"])
+    back = read_csv(spark, os.path.join(scratch, "c"), SCHEMAS["customer_notes"], export.NULL_TEXT)
     got = {r["note_id"]: r["note_text"] for r in back.collect()}
     want = {r[0]: r[5] for r in rows}
-    # CSV cannot tell an empty string from null; every other value is exact.
-    assert {k: (v or None) for k, v in got.items()} == {k: (v or None) for k, v in want.items()}
+    assert got == want
     line = spark.read.text(os.path.join(scratch, "j")).first()[0]
     assert "customer_email" in json.loads(line)
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -140,15 +140,18 @@ class Training:
 
     # -- leaderboard ----------------------------------------------------------
     @cached_property
-    def compare_models(self) -> DataFrame:
+    def leaderboard(self) -> DataFrame:
+        """Held-out metrics of the six classifiers, which need no cross-validation."""
         self.fit_all()
         parts = [metrics.binary_metrics(self.held_out(n)).withColumn("model_name", F.lit(n))
                  for n in models.FITTERS]
-        board = parts[0]
-        for p in parts[1:]:
-            board = board.unionByName(p)
+        return materialise(reduce(DataFrame.unionByName, parts),
+                           os.path.join(self.wh.run_dir, "leaderboard"))
+
+    @cached_property
+    def compare_models(self) -> DataFrame:
         cv = self.cross_validate().select("model_name", "cv_mean", "cv_std")
-        ranked = board.join(F.broadcast(cv), "model_name", "left")
+        ranked = self.leaderboard.join(F.broadcast(cv), "model_name", "left")
         # Six rows: a plain window is fine here.
         w = Window.orderBy(F.desc("accuracy"), "model_name")
         out = ranked.select("model_name", "accuracy", "precision", "recall", "f1", "roc_auc",
@@ -159,7 +162,7 @@ class Training:
     @cached_property
     def ranking(self) -> list[tuple[str, float]]:
         return [(r["model_name"], r["accuracy"])
-                for r in self.compare_models.orderBy("rank").collect()]
+                for r in self.leaderboard.orderBy(F.desc("accuracy"), "model_name").collect()]
 
     # -- tuning ---------------------------------------------------------------
     @cached_property
@@ -170,10 +173,11 @@ class Training:
     def grid_scores(self) -> list[tuple[int, int, int, float]]:
         if not self.grid_ran:
             return []
-        folds = self._concurrent_folds([
-            (models.fit_random_forest, {"n_trees": t, "max_depth": d, "min_split": m})
-            for t, d, m in GRID])
-        return [(t, d, m, sum(a) / len(a)) for (t, d, m), a in zip(GRID, folds)]
+        # The forest has no minimum of rows to split, so points that differ in it alone are one fit.
+        forests = list(dict.fromkeys((t, d) for t, d, _ in GRID))
+        folds = dict(zip(forests, self._concurrent_folds([
+            (models.fit_random_forest, {"n_trees": t, "max_depth": d}) for t, d in forests])))
+        return [(t, d, m, sum(folds[t, d]) / len(folds[t, d])) for t, d, m in GRID]
 
     def grid_search(self) -> DataFrame:
         scores = self.grid_scores
@@ -397,5 +401,5 @@ def score_all(wh: Warehouse, bundle_dir: str, predictions_dir: str) -> DataFrame
 def score_customers(spark: SparkSession, source_dir: str,
                     bundle_dir: str | None = None) -> DataFrame:
     wh = warehouse(spark, source_dir)
-    return score_all(wh, bundle_dir or os.path.join(wh.run_dir, "scoring_bundle"),
+    return score_all(wh, bundle_dir or os.path.join(wh.run_dir, "model_bundle"),
                      os.path.join(wh.run_dir, "predictions"))

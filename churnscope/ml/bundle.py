@@ -74,16 +74,16 @@ def _save_model(spark: SparkSession, model, path: str) -> None:
     if isinstance(model, Ensemble):
         for i, m in enumerate(model.members):
             _save_model(spark, m, os.path.join(path, f"member_{i}"))
-            spark.createDataFrame([(_kind(m), m.name)], "kind string, name string").write.mode(
-                "overwrite").parquet(os.path.join(path, f"member_{i}_kind"))
+            spark.createDataFrame([(_kind(m), m.name)], "kind string, name string") \
+                .write.parquet(os.path.join(path, f"member_{i}_kind"))
     elif isinstance(model, AdaBoostModel):
         rows = [(i, s.feature, s.threshold, s.left, s.right, s.alpha, model.size)
                 for i, s in enumerate(model.stumps)]
         spark.createDataFrame(rows, "round int, feature int, threshold double, left int, "
                                     "right int, alpha double, size int") \
-            .write.mode("overwrite").parquet(path)
+            .write.parquet(path)
     else:
-        model.model.write().overwrite().save(path)
+        model.model.write().save(path)
 
 
 def _load_model(spark: SparkSession, kind: str, path: str, name: str, weights=None):
@@ -105,6 +105,8 @@ def _load_model(spark: SparkSession, kind: str, path: str, name: str, weights=No
 def save(spark: SparkSession, path: str, model, name: str, median: list[float],
          divisor: list[float], inputs: list[str], importances: list[float] | None,
          caps: dict[str, tuple[float, float]]) -> None:
+    """Save the bundle as the newest version at ``path``."""
+    path = new_version(path)
     _save_model(spark, model, os.path.join(path, "model"))
     feats = sorted(caps)
     weights = model.weights if isinstance(model, Ensemble) else None
@@ -112,19 +114,17 @@ def save(spark: SparkSession, path: str, model, name: str, median: list[float],
              [float(v) for v in divisor],
              None if importances is None else [float(v) for v in importances],
              feats, [caps[f][0] for f in feats], [caps[f][1] for f in feats], weights)]
-    spark.createDataFrame(meta, META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(path, "meta"))
+    spark.createDataFrame(meta, META_SCHEMA).coalesce(1).write.parquet(os.path.join(path, "meta"))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a complete bundle is at ``path`` (its meta table was committed)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "meta", "_SUCCESS"))
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+    """Whether a complete bundle is at ``path`` (its meta table, written last, was committed)."""
+    return latest_version(spark, path, COMPLETE) is not None
 
 
 def load(spark: SparkSession, path: str) -> Bundle:
+    """The newest complete bundle at ``path``."""
+    path = latest_version(spark, path, COMPLETE)
     m = spark.read.parquet(os.path.join(path, "meta")).first()
     model = _load_model(spark, m["kind"], os.path.join(path, "model"), m["name"], m["weights"])
     caps = {f: (lo, hi) for f, lo, hi in zip(m["cap_features"], m["cap_low"], m["cap_high"])}

@@ -42,16 +42,18 @@ def login_complaint_risk(dim: DataFrame, customers: DataFrame, contacts: DataFra
     complaints = (fct_cases.where(F.col("unified_customer_id").isNotNull()
                                   & (F.col("created_at") >= ts_lit(cfg.active_cutoff)))
                   .groupBy("unified_customer_id").agg(F.count(F.lit(1)).alias("complaints_90d")))
-    base = spread_key(dim.select("unified_customer_id", "erp_customer_id", "sf_contact_id",
-                                 norm("email").alias("_e")), "_e", "unified_customer_id")
+    base = dim.select("unified_customer_id", "erp_customer_id", "sf_contact_id",
+                      norm("email").alias("_e"))
+    for key, name in (("_e", "_jk"), ("erp_customer_id", "_erp"), ("sf_contact_id", "_crm")):
+        base = spread_key(base, key, "unified_customer_id", name)
     j = (base.join(exact_key(logins, "_e").drop("_e"), ["_jk", "_jk_miss"], "left")
          .join(complaints, "unified_customer_id", "left")
-         .join(customers.select(F.col("customer_id").alias("erp_customer_id"),
-                                F.col("created_at").alias("_erp_created")),
-               "erp_customer_id", "left")
-         .join(contacts.select(F.col("contact_id").alias("sf_contact_id"),
-                               F.col("created_at").alias("_crm_created")),
-               "sf_contact_id", "left"))
+         .join(exact_key(customers, "customer_id", "_erp").select(
+             "_erp", "_erp_miss", F.col("created_at").alias("_erp_created")),
+             ["_erp", "_erp_miss"], "left")
+         .join(exact_key(contacts, "contact_id", "_crm").select(
+             "_crm", "_crm_miss", F.col("created_at").alias("_crm_created")),
+             ["_crm", "_crm_miss"], "left"))
     login_days = whole_days("last_login", as_of)
     n = F.coalesce(F.col("complaints_90d"), F.lit(0))
     risk = (F.when((login_days > 30) & (n >= 2), "HIGH_RISK")

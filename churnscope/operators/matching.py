@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.functions.keys import exact_key, spread_key
+
 
 def digits(c: str):
     return F.regexp_replace(F.col(c), r"[^0-9]", "")
@@ -44,7 +46,13 @@ def match_phone_or_email(erp: DataFrame, crm: DataFrame) -> DataFrame:
     names_c = c.select("sf_contact_id", F.lower(F.trim(F.concat(
         F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))))
         .alias("_nc"))
-    named = rows.join(names_e, "erp_customer_id", "left").join(names_c, "sf_contact_id", "left")
+    # Unmatched records lack one of the ids: they spread by the other one.
+    rows = spread_key(rows, "erp_customer_id", "sf_contact_id", "_erp")
+    rows = spread_key(rows, "sf_contact_id", "erp_customer_id", "_crm")
+    named = (rows.join(exact_key(names_e, "erp_customer_id", "_erp").drop("erp_customer_id"),
+                       ["_erp", "_erp_miss"], "left")
+             .join(exact_key(names_c, "sf_contact_id", "_crm").drop("sf_contact_id"),
+                   ["_crm", "_crm_miss"], "left"))
     return named.select(
         F.md5(F.concat(F.coalesce("erp_customer_id", F.lit("")), F.lit("|"),
                        F.coalesce("sf_contact_id", F.lit("")))).alias("match_key"),

@@ -185,14 +185,15 @@ def _fires(value: Column, threshold: float, direction: str) -> Column:
     return F.coalesce(cmp, F.lit(False))
 
 
-def threshold_alerts(snapshot: DataFrame) -> DataFrame:
+def threshold_alerts(snapshot: DataFrame, *keep: str) -> DataFrame:
+    """One row per rule that the snapshot breaks, with its columns ``keep`` in front."""
     rules = F.array(*[F.struct(F.lit(level).alias("level"), F.lit(metric).alias("metric"),
                                F.col(col).cast("double").alias("value"),
                                F.lit(th).alias("threshold"),
                                _fires(F.col(col), th, d).alias("_fires"))
                       for level, metric, col, th, d in ALERT_RULES])
-    return (snapshot.select(F.inline(rules)).where("_fires")
-            .select("level", "metric", "value", "threshold"))
+    return (snapshot.select(*keep, F.inline(rules)).where("_fires")
+            .select(*keep, "level", "metric", "value", "threshold"))
 
 
 def monitoring_recommendations(snapshot: DataFrame) -> DataFrame:
@@ -211,6 +212,11 @@ def append_history(snapshot: DataFrame, path: str) -> None:
     snapshot.select(*HISTORY_COLUMNS).write.mode("append").parquet(path)
 
 
+def append_alerts(snapshot: DataFrame, path: str) -> None:
+    """Append the alerts that the snapshot raises, under its report date."""
+    threshold_alerts(snapshot, "report_date").write.mode("append").parquet(path)
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
 

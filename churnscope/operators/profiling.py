@@ -64,27 +64,35 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
         (F.col("rows") / F.col("_total")).alias("share")).orderBy("column_name", F.desc("rows"))
 
 
-def histogram(df: DataFrame, cols: list[str], bins: int) -> DataFrame:
+def histogram(df: DataFrame, cols: list[str], bins: int, by: str | None = None) -> DataFrame:
     """Equal-width bins between each column's min and max, last bin closed;
-    every bin is listed, empty ones with count 0."""
-    long = stack_values(df, cols)
+    every bin is listed, empty ones with count 0.
+
+    With ``by``, one histogram for each of its values (a column of few
+    values, such as a label), all over the same bins.
+    """
+    groups = [by] if by else []
+    long = stack_values(df, cols, groups)
     ranges = long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / bins
     # One row per feature: bounded by the number of columns.
     binned = long.join(F.broadcast(ranges), "feature").select(
-        "feature",
+        "feature", *groups,
         F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
             F.least(F.lit(bins - 1),
                     F.floor((F.col("value") - F.col("lo")) / w).cast("int"))).alias("bin"))
-    counts = binned.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = binned.groupBy("feature", *groups, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = ranges.select("feature", "lo", "hi",
                          F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    return (grid.join(counts, ["feature", "bin"], "left").select(
-        "feature", F.col("bin").cast("int").alias("bin"),
+    if by:
+        values = df.where(F.col(by).isNotNull()).agg(F.collect_set(by).alias("_values"))
+        grid = attach_row(grid, values).withColumn(by, F.explode("_values"))
+    return (grid.join(counts, ["feature", *groups, "bin"], "left").select(
+        "feature", *groups, F.col("bin").cast("int").alias("bin"),
         (F.col("lo") + F.col("bin") * w).alias("bin_start"),
         (F.col("lo") + (F.col("bin") + 1) * w).alias("bin_end"),
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
-        .orderBy("feature", "bin"))
+        .orderBy("feature", *groups, "bin"))
 
 
 def _comoment_partials(cols: list[str]):

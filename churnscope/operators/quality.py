@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,49 +34,37 @@ class Check:
     severity: str = "error"  # 'error' or 'warn'
 
 
-def run_checks(tables: dict[str, DataFrame], checks: list[Check],
-               columns: dict[tuple[str, str], str] | None = None) -> DataFrame:
-    """One row per check with its failures and status.
-
-    ``columns`` maps (object, reported column) to the column actually read
-    when a published view renames it.  Not-null checks of one table share a
-    single aggregate; each unique check is one grouped count.
-    """
-    columns = columns or {}
+def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
+    """One row per check with its failures and status; each table is read once
+    for each of its unique columns, and its not-null checks share the first pass."""
     parts = []
-    by_table: dict[str, list[Check]] = {}
-    for ch in checks:
-        by_table.setdefault(ch.object_name, []).append(ch)
-    for obj, chks in by_table.items():
-        df = tables[obj]
-        nn = [c for c in chks if c.check_name == "not_null"]
-        if nn:
-            real = [columns.get((obj, c.column_name), c.column_name) for c in nn]
-            agg = df.agg(*[F.count_if(F.col(r).isNull()).alias(f"_f{i}")
-                           for i, r in enumerate(real)])
-            rows = F.array(*[F.struct(F.lit(c.object_name).alias("object_name"),
-                                      F.lit(c.column_name).alias("column_name"),
-                                      F.lit(c.check_name).alias("check_name"),
-                                      F.col(f"_f{i}").cast("bigint").alias("failures"),
-                                      F.lit(c.severity).alias("_sev"))
-                             for i, c in enumerate(nn)])
-            parts.append(agg.select(F.inline(rows)))
-        for c in chks:
-            if c.check_name != "unique":
-                continue
-            real = columns.get((obj, c.column_name), c.column_name)
-            dup = check_unique(df, real).agg(F.count(F.lit(1)).alias("failures"))
-            parts.append(dup.select(F.lit(c.object_name).alias("object_name"),
-                                    F.lit(c.column_name).alias("column_name"),
-                                    F.lit("unique").alias("check_name"),
-                                    F.col("failures").cast("bigint").alias("failures"),
-                                    F.lit(c.severity).alias("_sev")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("object_name", "column_name", "check_name", "failures",
-                      F.when(F.col("failures") == 0, "pass").otherwise(F.col("_sev"))
-                      .alias("status"))
+    for name in dict.fromkeys(c.object_name for c in checks):
+        of_table = [c for c in checks if c.object_name == name]
+        nulls = [c for c in of_table if c.check_name == "not_null"]
+        for unique in [c for c in of_table if c.check_name == "unique"] or [None]:
+            parts.append(_one_pass(tables[name], unique, nulls))
+            nulls = []
+    return reduce(DataFrame.unionByName, parts).select(
+        "object_name", "column_name", "check_name", "failures",
+        F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")).alias("status"))
+
+
+def _one_pass(df: DataFrame, unique: Check | None, nulls: list[Check]) -> DataFrame:
+    """Failures of a unique check and of not-null checks, from counts per value
+    of the unique column (of all rows where there is none)."""
+    key = F.col(unique.column_name) if unique else F.lit(0)
+    counted = df.groupBy(key.alias("_key")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c.column_name).isNull()).alias(f"_null{i}") for i, c in enumerate(nulls)])
+    failures = [(c, F.coalesce(F.sum(f"_null{i}"), F.lit(0))) for i, c in enumerate(nulls)]
+    if unique:
+        failures.append((unique, F.count_if(F.col("_key").isNotNull() & (F.col("_rows") > 1))))
+    totals = counted.agg(*[f.cast("bigint").alias(f"_f{i}") for i, (_, f) in enumerate(failures)])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(c.object_name).alias("object_name"), F.lit(c.column_name).alias("column_name"),
+                 F.lit(c.check_name).alias("check_name"), F.col(f"_f{i}").alias("failures"),
+                 F.lit(c.severity).alias("severity"))
+        for i, (c, _) in enumerate(failures)])))
 
 
 # (child table, column, parent table, column): every cross-table reference.

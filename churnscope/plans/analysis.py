@@ -4,10 +4,13 @@ reference checks).  Each takes ``(spark, source_dir)``."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.ml import prep
+from churnscope.config import UTC, RunConfig
+from churnscope.ml import drift, prep
 from churnscope.operators import activity, matching, monitoring, profiling, quality
 from churnscope.plans.training_data import training_data
 from churnscope.plans.warehouse import warehouse
@@ -70,6 +73,11 @@ def feature_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
                                monitoring.MONITORED, 30)
 
 
+def churn_feature_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where customers who churned and those who stayed differ, input by input."""
+    return profiling.histogram(_td(spark, source_dir).labelled, LABEL_PROFILED, 30, by="churn_label")
+
+
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.correlation_matrix(warehouse(spark, source_dir).customer_features)
 
@@ -90,6 +98,12 @@ def box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.box_stats(_td(spark, source_dir).labelled, BOX_FEATURES, "churn_label")
 
 
+#: Inputs whose distribution is compared between the two labels.
+LABEL_PROFILED = ["tenure_days", "total_transactions", "days_since_last_transaction",
+                  "total_support_cases", "total_digital_sessions", "engagement_health_score",
+                  "churn_risk_score", "transactions_last_30d", "sessions_last_30d"]
+
+
 def feature_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.feature_stats(warehouse(spark, source_dir).customer_features)
 
@@ -97,13 +111,28 @@ def feature_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 APPROX_QS = [0.25, 0.5, 0.75, 0.9, 0.95]
 
 
-def approx_feature_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    fm = prep.feature_matrix(prep.interaction_features(
-        warehouse(spark, source_dir).customer_features))
+def _input_values(features: DataFrame) -> DataFrame:
+    """(feature, value) rows of the model inputs."""
     names = F.array(*[F.lit(n) for n in prep.MODEL_INPUTS])
-    long = fm.select(F.posexplode("features").alias("_pos", "value")).select(
+    matrix = prep.feature_matrix(prep.interaction_features(features))
+    return matrix.select(F.posexplode("features").alias("_pos", "value")).select(
         F.element_at(names, F.col("_pos") + 1).alias("feature"), "value")
-    return profiling.approx_quantiles(long, APPROX_QS)
+
+
+def approx_feature_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.approx_quantiles(_input_values(warehouse(spark, source_dir).customer_features),
+                                      APPROX_QS)
+
+
+#: The day whose customers are held against the training rows.
+DRIFT_DAY = dt.datetime(2026, 1, 26, tzinfo=UTC)
+
+
+def drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which model inputs have moved since training, and how far."""
+    today = warehouse(spark, source_dir, RunConfig(as_of=DRIFT_DAY)).customer_features
+    trained = _td(spark, source_dir).split.where(F.col("split") == "train")
+    return drift.stability_index(_input_values(trained), _input_values(today))
 
 
 def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.config import UTC, RunConfig
-from churnscope.ml import metrics
+from churnscope.ml import drift, metrics
 from churnscope.operators import monitoring, profiling, scoring
 from churnscope.plans.training_data import training_data
 from churnscope.plans.warehouse import warehouse
-from churnscope.session import materialise
+from churnscope.session import materialise, new_run_dir, published_dir
 
 # The three weekly scoring days of the shipped history.
 HISTORY_DAYS = [dt.datetime(2026, 1, 12, tzinfo=UTC), dt.datetime(2026, 1, 19, tzinfo=UTC),
@@ -69,6 +69,12 @@ def pr_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.pr_curve(held_out_proxy(spark, source_dir))
 
 
+def scored_vs_labelled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Do customers churn as often as their scores say?"""
+    labelled = training_data(warehouse(spark, source_dir)).labelled
+    return drift.calibration(labelled, score="base_probability")
+
+
 # -- reports over predictions ---------------------------------------------
 def high_risk_ml_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.high_risk_ml_customers(proxy_predictions(spark, source_dir),
@@ -127,15 +133,17 @@ def _snapshot(spark: SparkSession, source_dir: str, as_of: dt.datetime) -> DataF
     return monitoring.monitoring_snapshot(preds, as_of.date().isoformat())
 
 
-def _history_path(spark: SparkSession, source_dir: str, label: str) -> str:
-    return os.path.join(warehouse(spark, source_dir).run_dir, label)
-
+def model_monitoring_run(spark: SparkSession, source_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Today's snapshot.
 
-def model_monitoring_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Today's snapshot; appended to the run's history table as a side effect."""
-    snap = materialise(_snapshot(spark, source_dir, HISTORY_DAYS[0]),
-                       _history_path(spark, source_dir, "monitoring_snapshot"))
-    monitoring.append_history(snap, _history_path(spark, source_dir, "monitoring_history"))
+    It is appended to the table ``history`` in ``out_dir``, and the alerts that
+    it raises to the table ``alerts`` beside it; both last from run to run.
+    """
+    out_dir = out_dir or os.path.join(published_dir(spark, source_dir), "monitoring")
+    snap = materialise(_snapshot(spark, source_dir, HISTORY_DAYS[0]), new_run_dir(spark, "snapshot"))
+    monitoring.append_history(snap, os.path.join(out_dir, "history"))
+    monitoring.append_alerts(snap, os.path.join(out_dir, "alerts"))
     return snap
 
 
@@ -147,19 +155,15 @@ def monitoring_recommendations(spark: SparkSession, source_dir: str) -> DataFram
     return monitoring.monitoring_recommendations(_snapshot(spark, source_dir, HISTORY_DAYS[0]))
 
 
-_WEEKLY: dict[int, str] = {}
-
-
 def _weekly_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history table after three weekly monitoring runs (built once per warehouse)."""
     wh = warehouse(spark, source_dir)
-    path = _WEEKLY.get(id(wh))
-    if path is None:
-        path = _history_path(spark, source_dir, "weekly_history")
+    if "weekly history" not in wh.kept:
+        path = new_run_dir(spark, "weekly-history")
         for day in HISTORY_DAYS:
             monitoring.append_history(_snapshot(spark, source_dir, day), path)
-        _WEEKLY[id(wh)] = path
-    return monitoring.read_history(spark, path)
+        wh.kept["weekly history"] = path
+    return monitoring.read_history(spark, wh.kept["weekly history"])
 
 
 def recent_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from churnscope.ml import prep
 from churnscope.operators import scoring
 from churnscope.plans.training_data import TrainingData, training_data
 from churnscope.plans.warehouse import Warehouse, warehouse
-from churnscope.session import materialise
+from churnscope.session import materialise, new_run_dir, publish, published_dir
 
 ACCURACY_TARGET = 0.85
 FOLDS = 5
@@ -286,16 +286,15 @@ class Training:
                      prep.MODEL_INPUTS, self.final_importances(), self.td.caps_map)
 
 
-_RUNS: dict[int, Training] = {}
+def training(spark: SparkSession, source_dir: str) -> Training:
+    """The one training run of the session's warehouse."""
+    wh = warehouse(spark, source_dir)
+    return wh.kept.setdefault("training", Training(training_data(wh)))
 
 
-def training(spark: SparkSession, source_dir: str) -> Training:
-    td = training_data(warehouse(spark, source_dir))
-    t = _RUNS.get(id(td))
-    if t is None:
-        t = Training(td)
-        _RUNS[id(td)] = t
-    return t
+def model_dir(spark: SparkSession, source_dir: str) -> str:
+    """Where weekly training leaves the model and daily scoring looks for it."""
+    return os.path.join(published_dir(spark, source_dir), "model_bundle")
 
 
 def _fit_job(name: str):
@@ -340,9 +339,16 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def train_churn_model(spark: SparkSession, source_dir: str,
                       bundle_dir: str | None = None) -> DataFrame:
-    """Run the weekly training, save the bundle, return the candidate table."""
+    """Run the weekly training, save the bundle, return the candidate table.
+
+    The importances of the final model are published as a table in the folder
+    ``<bundle_dir>-importances`` and as the view ``feature_importance``.
+    """
     t = training(spark, source_dir)
-    t.save(bundle_dir or os.path.join(t.wh.run_dir, "model_bundle"))
+    bundle_dir = bundle_dir or model_dir(spark, source_dir)
+    t.save(bundle_dir)
+    publish(t.feature_importance(), f"{bundle_dir}-importances").createOrReplaceTempView(
+        "feature_importance")
     return t.candidates()
 
 
@@ -355,7 +361,7 @@ def train_fallback_bundle(wh: Warehouse, path: str, seed: int = 42) -> None:
     capped = prep.apply_caps(labelled, caps)
     matrix = capped.select("unified_customer_id", "churn_label",
                            prep.feature_array(capped).alias("features"))
-    matrix = materialise(matrix, os.path.join(wh.run_dir, "fallback_matrix"))
+    matrix = materialise(matrix, new_run_dir(wh.spark, "fallback-matrix"))
     med, div = prep.scaler_arrays(prep.fit_scaler(matrix, prep.MODEL_INPUTS),
                                   len(prep.MODEL_INPUTS))
     rows = prep.to_vector(prep.apply_scaler(matrix, med, div)).withColumn(
@@ -386,13 +392,13 @@ def score_with_bundle(wh: Warehouse, path: str, model_source: str) -> DataFrame:
 
 
 def score_all(wh: Warehouse, bundle_dir: str, predictions_dir: str) -> DataFrame:
-    """Load the bundle (or train and save the fallback), score everyone, overwrite
+    """Load the bundle (or train and save the fallback), score everyone, replace
     the predictions table and publish the ML worklist as a temporary view."""
     source = "loaded"
     if not bundles.exists(wh.spark, bundle_dir):
         train_fallback_bundle(wh, bundle_dir)
         source = "trained"
-    preds = materialise(score_with_bundle(wh, bundle_dir, source), predictions_dir)
+    preds = publish(score_with_bundle(wh, bundle_dir, source), predictions_dir)
     scoring.high_risk_ml_customers(preds, wh.customer_360).createOrReplaceTempView(
         "high_risk_ml_customers")
     return preds
@@ -401,5 +407,5 @@ def score_all(wh: Warehouse, bundle_dir: str, predictions_dir: str) -> DataFrame
 def score_customers(spark: SparkSession, source_dir: str,
                     bundle_dir: str | None = None) -> DataFrame:
     wh = warehouse(spark, source_dir)
-    return score_all(wh, bundle_dir or os.path.join(wh.run_dir, "model_bundle"),
-                     os.path.join(wh.run_dir, "predictions"))
+    return score_all(wh, bundle_dir or model_dir(spark, source_dir),
+                     os.path.join(published_dir(spark, source_dir), "predictions"))

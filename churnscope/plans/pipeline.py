@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnscope.config import RunConfig
 from churnscope.operators import census, quality
 from churnscope.plans.warehouse import Warehouse, warehouse
-from churnscope.session import materialise, new_run_dir
+from churnscope.session import new_run_dir, publish, published_dir
 from churnscope.sources import bronze, export
 from churnscope.sources.extracts import read_extract
 from churnscope.sources.schemas import TABLES
@@ -51,39 +51,38 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_warehouse(wh: Warehouse, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Publish staging views, silver and gold tables (each replaced), then run
     the declared checks on what was published.  Returns (build report, checks)."""
-    published: dict[str, DataFrame] = {}
-    report = []
-    for layer, objects in (("staging", wh.staging_views()), ("silver", wh.silver_tables()),
-                           ("gold", wh.gold_tables())):
-        for name, df in objects.items():
-            if layer == "staging":
-                df.createOrReplaceTempView(name)
-                out = df
-            else:
-                out = materialise(df, os.path.join(out_dir, name))
-                out.createOrReplaceTempView(name)
-            published[name] = out
-            report.append((layer, name, LAYER_KIND[layer], out))
+    tables = wh.staging_views()
+    report = [("staging", name, view) for name, view in tables.items()]
+    for layer, names in (("silver", wh.SILVER), ("gold", wh.GOLD)):
+        for name in names:
+            tables[name] = publish(getattr(wh, name), os.path.join(out_dir, name))
+            report.append((layer, name, tables[name]))
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
     counts = [out.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(layer).alias("layer"), F.lit(name).alias("object_name"),
-        F.lit(kind).alias("kind"), F.col("row_count").cast("bigint").alias("row_count"))
-        for layer, name, kind, out in report]
+        F.lit(LAYER_KIND[layer]).alias("kind"), F.col("row_count").cast("bigint").alias("row_count"))
+        for layer, name, out in report]
     built = counts[0]
     for c in counts[1:]:
         built = built.unionByName(c)
-    built = materialise(built, os.path.join(out_dir, "_build_report"))
-    checks = materialise(quality.run_checks(published, quality.DECLARED_CHECKS),
-                         os.path.join(out_dir, "_quality_report"))
+    built = publish(built, os.path.join(out_dir, "build_report"))
+    checks = publish(quality.run_checks(tables, quality.DECLARED_CHECKS),
+                     os.path.join(out_dir, "quality_report"))
     return built, checks
 
 
-def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load bronze from the extracts, rebuild the warehouse from bronze, check it."""
+def warehouse_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load bronze from the extracts, rebuild the warehouse from bronze, check it.
+
+    Each table takes the place of the one published by the last build.
+    """
     cfg = RunConfig()
     bronze_dir = new_run_dir(spark, "bronze")
     bronze.ingest(spark, source_dir, bronze_dir, cfg.run_ts)
     wh = Warehouse(spark, bronze_dir, cfg)
-    built, _ = build_warehouse(wh, new_run_dir(spark, "published"))
+    built, _ = build_warehouse(
+        wh, out_dir or os.path.join(published_dir(spark, source_dir), "warehouse"))
     return built
 
 

@@ -9,7 +9,6 @@ cross-validation folds and the grid search read them.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from churnscope.ml import label as lab
 from churnscope.ml import prep
 from churnscope.plans.warehouse import Warehouse
-from churnscope.session import materialise
 
 
 class TrainingData:
@@ -88,20 +86,6 @@ class TrainingData:
         return self.scaled.where(F.col("split") == "test")
 
 
-_CACHE: dict[tuple, TrainingData] = {}
-
-
 def training_data(wh: Warehouse, seed: int = 42) -> TrainingData:
-    key = (id(wh), seed)
-    td = _CACHE.get(key)
-    if td is None:
-        td = TrainingData(wh, seed)
-        _CACHE[key] = td
-    return td
-
-
-def run_path(wh: Warehouse, name: str) -> str:
-    return os.path.join(wh.run_dir, name)
-
-
-__all__ = ["TrainingData", "training_data", "materialise", "run_path"]
+    """The warehouse's training set, built once."""
+    return wh.kept.setdefault(f"training data, seed {seed}", TrainingData(wh, seed))

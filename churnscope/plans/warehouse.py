@@ -36,6 +36,8 @@ class Warehouse:
         self.fmt = fmt
         self.materialize = materialize
         self._run_dir: str | None = None
+        #: What other jobs built from this warehouse and share, by name.
+        self.kept: dict = {}
 
     # -- plumbing ---------------------------------------------------------
     @property
@@ -63,32 +65,32 @@ class Warehouse:
             self.staged("app_sessions"), self.staged("customer_notes"), self.cfg)
         return self._keep(df, "dim_customer_unified")
 
-    @property
+    @cached_property
     def customer_identity_bridge(self) -> DataFrame:
         return identity.customer_identity_bridge(
             self.staged("erp_customers"), self.staged("crm_contacts"),
             self.staged("app_sessions"))
 
-    @property
+    @cached_property
     def dim_geography(self) -> DataFrame:
         return dimensions.dim_geography(self.staged("erp_territories"),
                                         self.staged("branches"), self.cfg)
 
-    @property
+    @cached_property
     def dim_product(self) -> DataFrame:
         return dimensions.dim_product(self.staged("erp_items"), self.cfg)
 
-    @property
+    @cached_property
     def fct_transactions(self) -> DataFrame:
         return facts.fct_transactions(self.staged("erp_invoices"),
                                       self.dim_customer_unified, self.cfg)
 
-    @property
+    @cached_property
     def fct_support_cases(self) -> DataFrame:
         return facts.fct_support_cases(self.staged("crm_cases"),
                                        self.dim_customer_unified, self.cfg)
 
-    @property
+    @cached_property
     def fct_digital_engagement(self) -> DataFrame:
         return facts.fct_digital_engagement(self.staged("app_sessions"),
                                             self.staged("app_events"),
@@ -129,24 +131,15 @@ class Warehouse:
             self.customer_features, self.customer_360, self.cfg), "high_risk_customers")
 
     # -- published objects, in build order -------------------------------
+    SILVER = ("customer_identity_bridge", "dim_customer_unified", "dim_geography", "dim_product",
+              "fct_transactions", "fct_support_cases", "fct_digital_engagement")
+    GOLD = ("customer_360", "customer_features", "agg_churn_by_segment", "high_risk_customers")
+
     def silver_tables(self) -> dict[str, DataFrame]:
-        return {
-            "customer_identity_bridge": self.customer_identity_bridge,
-            "dim_customer_unified": self.dim_customer_unified,
-            "dim_geography": self.dim_geography,
-            "dim_product": self.dim_product,
-            "fct_transactions": self.fct_transactions,
-            "fct_support_cases": self.fct_support_cases,
-            "fct_digital_engagement": self.fct_digital_engagement,
-        }
+        return {name: getattr(self, name) for name in self.SILVER}
 
     def gold_tables(self) -> dict[str, DataFrame]:
-        return {
-            "customer_360": self.customer_360,
-            "customer_features": self.customer_features,
-            "agg_churn_by_segment": self.agg_churn_by_segment,
-            "high_risk_customers": self.high_risk_customers,
-        }
+        return {name: getattr(self, name) for name in self.GOLD}
 
     def staging_views(self) -> dict[str, DataFrame]:
         return {f"stg_{t}": self.staged(t) for t in TABLES}
@@ -155,12 +148,16 @@ class Warehouse:
 _CACHE: dict[tuple, Warehouse] = {}
 
 
-def warehouse(spark: SparkSession, source_dir: str, cfg: RunConfig | None = None) -> Warehouse:
-    """The session's shared warehouse for a folder of extracts and an as-of day."""
+def warehouse(spark: SparkSession, source_dir: str, cfg: RunConfig | None = None,
+              refresh: bool = False) -> Warehouse:
+    """The session's shared warehouse for a folder of extracts and an as-of day.
+
+    ``refresh`` starts a new one, for extracts that landed since the last call.
+    """
     cfg = cfg or RunConfig()
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), cfg.as_of)
     wh = _CACHE.get(key)
-    if wh is None:
+    if wh is None or refresh:
         wh = Warehouse(spark, source_dir, cfg)
         _CACHE[key] = wh
     return wh

@@ -10,8 +10,10 @@ laptop) does the library pick a scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +68,48 @@ def new_run_dir(spark: SparkSession, label: str = "run") -> str:
     return os.path.join(base, f"churnscope-{label}-{uuid.uuid4().hex[:12]}")
 
 
+def published_dir(spark: SparkSession, source_dir: str) -> str:
+    """Where the jobs over ``source_dir`` leave what later sessions read: the
+    model, the monitoring history and the warehouse tables."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(base, "churnscope-published", source)
+
+
+def new_version(path: str) -> str:
+    """A fresh folder below ``path`` for the next version of what is published there.
+
+    A new version takes the place of the one before without touching its
+    files, so readers at work keep theirs; old versions are the owner's to delete.
+    """
+    return os.path.join(path, f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_version(spark: SparkSession, path: str, done: str = "_SUCCESS") -> str | None:
+    """The newest version below ``path`` that was written to its end, if any."""
+    sc = spark.sparkContext
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "v*", done))
+    found = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern)
+    marks = [status.getPath().toString() for status in found or []]
+    return max(marks)[:-len(done) - 1] if marks else None
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path``; returns a scan of it."""
+    version = new_version(path)
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def published(spark: SparkSession, path: str) -> DataFrame:
+    """The table last published at ``path``."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"nothing is published at {path}")
+    return spark.read.parquet(version)
+
+
 def materialise(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return a scan of it."""
+    """Write ``df`` as Parquet at ``path``, in a folder of this run, and return a scan of it."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

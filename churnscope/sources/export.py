@@ -25,7 +25,7 @@ REPORT_SCHEMA = "table_name string, format string, row_count bigint, column_list
 
 def write_csv(df: DataFrame, path: str) -> list[str]:
     cols = sorted(df.columns)
-    (df.select(*cols).write.mode("overwrite").option("header", True)
+    (df.select(*cols).write.option("header", True)
      .option("escape", '"').option("quote", '"').option("nullValue", NULL_TEXT)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
@@ -33,7 +33,7 @@ def write_csv(df: DataFrame, path: str) -> list[str]:
 
 
 def write_json(df: DataFrame, path: str) -> list[str]:
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    df.write.option("ignoreNullFields", False).json(path)
     return list(df.columns)
 
 

@@ -1,7 +1,9 @@
-"""A census of the source tables: rows, columns and a short preview each."""
+"""A census of the source tables: rows, columns and a short preview each, and a profile of their columns."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,14 @@ def table_census(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: its rows, and how many values are not null and how many differ."""
+    parts = []
+    for name, df in tables.items():
+        counts = [F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
+                           F.count(F.lit(1)).alias("row_count"), F.count(F.col(f"`{c}`")).alias("non_null"),
+                           F.count_distinct(F.col(f"`{c}`")).alias("distinct_values")) for c in df.columns]
+        parts.append(df.agg(F.array(*counts).alias("columns")).select(F.inline("columns")))
+    return reduce(DataFrame.unionByName, parts)

@@ -82,7 +82,7 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     cfg = RunConfig()
     bronze_dir = new_run_dir(spark, "bronze")
     bronze.ingest(spark, source_dir, bronze_dir, cfg.run_ts)
-    wh = Warehouse(spark, bronze_dir, cfg)
+    wh = Warehouse(spark, bronze_dir, cfg, fmt="published")
     built, _ = build_warehouse(wh, new_run_dir(spark, "published"))
     return built
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnscope.session import published
 from churnscope.sources.schemas import SCHEMAS
 
 
@@ -28,17 +29,19 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def extract_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
-    suffix = {"parquet": ".parquet", "csv": "", "json": ""}[fmt]
+    suffix = {"parquet": ".parquet", "published": ".parquet", "csv": "", "json": ""}[fmt]
     return os.path.join(source_dir, table + suffix)
 
 
 def read_extract(spark: SparkSession, source_dir: str, table: str,
                  fmt: str = "parquet") -> DataFrame:
-    """One extract with its declared schema."""
+    """One extract with its declared schema; "published" is the latest version of a bronze table."""
     schema = SCHEMAS[table]
     path = extract_path(source_dir, table, fmt)
     if fmt == "parquet":
         return conform(spark.read.parquet(path), schema)
+    if fmt == "published":
+        return conform(published(spark, path), schema)
     if fmt == "csv":
         return read_csv(spark, path, schema)
     if fmt == "json":
@@ -71,12 +74,26 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType,
     return conform(raw, schema)
 
 
-def read_erp_pages(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Landed ERP API pages: objects holding a ``data`` array of records."""
-    schema = SCHEMAS[table]
-    page = T.StructType([T.StructField("data", T.ArrayType(schema), True)])
-    pages = spark.read.schema(page).option("multiLine", True).json(path)
-    return conform(pages.select(F.inline("data")), schema)
+def _responses(spark: SparkSession, path: str, part: str, record: T.StructType,
+               multiline: bool) -> DataFrame:
+    """The records in the array ``part`` of every landed response; a broken response fails the read."""
+    response = T.StructType([T.StructField(part, T.ArrayType(record), True)])
+    read = spark.read.schema(response).option("multiLine", multiline).option("mode", "FAILFAST")
+    return read.json(path).select(F.inline(part))
+
+
+def read_erp_pages(spark: SparkSession, path: str, table: str, fields: list[str] | None = None,
+                   where: str | Column | None = None, multiline: bool = False) -> DataFrame:
+    """Landed ERP API pages: objects holding a ``data`` array of records.
+
+    One page a line, or one a file when ``multiline``. ``where`` keeps the
+    records that fulfil it, by any column of the table; ``fields`` names the
+    columns to return, all by default.
+    """
+    records = conform(_responses(spark, path, "data", SCHEMAS[table], multiline), SCHEMAS[table])
+    if where is not None:
+        records = records.where(where)
+    return records.select(*fields) if fields else records
 
 
 # CRM API field names mapped to extract columns (snake case, keys renamed).
@@ -95,12 +112,15 @@ CRM_FIELDS: dict[str, dict[str, str]] = {
 }
 
 
-def read_crm_records(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Landed CRM query responses: objects holding a ``records`` array."""
+def read_crm_records(spark: SparkSession, path: str, table: str,
+                     multiline: bool = False) -> DataFrame:
+    """Landed CRM query responses: objects holding a ``records`` array.
+
+    One response a line, or one a file when ``multiline``. What the API says
+    about a record (``attributes``) is left out.
+    """
     fields = CRM_FIELDS[table]
-    rec = T.StructType([T.StructField(k, T.StringType(), True) for k in fields])
-    resp = T.StructType([T.StructField("records", T.ArrayType(rec), True)])
-    df = spark.read.schema(resp).option("multiLine", True).json(path)
-    flat = df.select(F.inline("records"))
+    record = T.StructType([T.StructField(k, T.StringType(), True) for k in fields])
+    flat = _responses(spark, path, "records", record, multiline)
     return conform(flat.select(*[F.col(k).alias(v) for k, v in fields.items()]),
                    SCHEMAS[table])

@@ -16,6 +16,7 @@ from churnscope.operators import quality
 from churnscope.operators.sql import reference_sql
 from churnscope.plans import pipeline
 from churnscope.plans.warehouse import Warehouse
+from churnscope.session import published
 from churnscope.sources import bronze, export
 from churnscope.sources.extracts import read_csv, read_extract, read_json
 from churnscope.sources.schemas import SCHEMAS, SOURCE_SYSTEM, TABLES
@@ -44,7 +45,7 @@ def test_bronze_keeps_rows_and_stamps(spark, tables_dir, scratch):
     report = bronze.ingest(spark, tables_dir, scratch, LOADED)
     assert_same(report, reference_sql("bronze_ingestion"), duck(tables_dir))
     for t in TABLES:
-        b = spark.read.parquet(bronze.bronze_path(scratch, t))
+        b = published(spark, bronze.bronze_path(scratch, t))
         src = read_extract(spark, tables_dir, t)
         _same_rows(b.drop("_ingested_at", "_source_system"), src)
         stamps = b.select("_ingested_at", "_source_system").distinct().collect()
@@ -69,7 +70,7 @@ def test_bronze_skips_empty_and_survives_a_failing_source(spark, sf001, scratch)
     assert rows["customer_notes"]["status"].startswith("FAILED")
     assert all(rows[t]["status"] == "OK" for t in TABLES
                if t not in ("branches", "customer_notes"))
-    kept = spark.read.parquet(bronze.bronze_path(first, "branches"))
+    kept = read_extract(spark, first, "branches", "published")
     assert kept.count() == read_extract(spark, sf001, "branches").count()
 
 

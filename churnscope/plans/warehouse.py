@@ -65,32 +65,32 @@ class Warehouse:
             self.staged("app_sessions"), self.staged("customer_notes"), self.cfg)
         return self._keep(df, "dim_customer_unified")
 
-    @property
+    @cached_property
     def customer_identity_bridge(self) -> DataFrame:
         return identity.customer_identity_bridge(
             self.staged("erp_customers"), self.staged("crm_contacts"),
             self.staged("app_sessions"))
 
-    @property
+    @cached_property
     def dim_geography(self) -> DataFrame:
         return dimensions.dim_geography(self.staged("erp_territories"),
                                         self.staged("branches"), self.cfg)
 
-    @property
+    @cached_property
     def dim_product(self) -> DataFrame:
         return dimensions.dim_product(self.staged("erp_items"), self.cfg)
 
-    @property
+    @cached_property
     def fct_transactions(self) -> DataFrame:
         return facts.fct_transactions(self.staged("erp_invoices"),
                                       self.dim_customer_unified, self.cfg)
 
-    @property
+    @cached_property
     def fct_support_cases(self) -> DataFrame:
         return facts.fct_support_cases(self.staged("crm_cases"),
                                        self.dim_customer_unified, self.cfg)
 
-    @property
+    @cached_property
     def fct_digital_engagement(self) -> DataFrame:
         return facts.fct_digital_engagement(self.staged("app_sessions"),
                                             self.staged("app_events"),

@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.ml.models import AdaBoostModel, SparkModel, Stump
+from churnscope.session import latest_version, new_version
+
+#: Written last in each version of a bundle.
+COMPLETE = "meta/_SUCCESS"
 
 SPARK_KINDS = {
     "RandomForestClassificationModel": RandomForestClassificationModel,

@@ -1,90 +1,90 @@
-"""Removal of multi-line chunks that other documents have too.
+"""Removal of passages of several lines that stand earlier in the corpus too.
 
-A rolling hash over the hashes of neighbouring lines says where a chunk ends,
-so equal passages are cut alike wherever they stand in a document. Of equal
-chunks the first in the corpus stays. Chunks are found by a 128-bit digest,
-and removed only where all chunks of that digest are equal byte for byte.
+Every line with words starts a chunk. A passage is two neighbouring chunks, or
+more if the lines are short. Passages overlap: from each line the shortest one
+forwards and the shortest one back are compared, so that all lines of a longer
+repetition are covered, wherever it starts. Of equal passages the first in the
+corpus stays. They are equal if their 160-bit cryptographic digests are.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from churnscope.llm.words import chunks, texts, unused
 
-#: Lines whose hashes decide together whether a chunk ends after them.
-ROLLING_LINES = 2
-#: Fewest lines of a chunk, but for a text's last one.
-MIN_LINES = 2
-#: From there on, a chunk ends after one line in so many.
-ENDS_ONE_IN = 2
-#: Shorter chunks say too little to be called a repetition.
+#: Shorter passages say too little to be called a repetition.
 MIN_BYTES = 80
 
-_MASK = (1 << 64) - 1
+_WORDS_OF_LINE = re.compile(rb"\S(?:[^\n]*\S)?")
 
 
 def line_chunks(text: bytes) -> list[list[bytes]]:
-    """The text's lines, with their line ends, in content-defined chunks."""
+    """The text's lines, with their line ends: each line with words, and the blank ones after it.
+
+    Blank lines at the start belong to the first chunk.
+    """
     out: list[list[bytes]] = []
-    held: list[bytes] = []
-    rolling, recent = 0, [0] * ROLLING_LINES
+    worded = False
     *ended, last = text.split(b"\n")
-    for n, line in enumerate([x + b"\n" for x in ended] + [last] * bool(last)):
-        own = xxh3_64_intdigest(line.strip())
-        oldest = recent[n % ROLLING_LINES]
-        recent[n % ROLLING_LINES] = own
-        rolling = (rolling * 3 + own - oldest * 3**ROLLING_LINES) & _MASK
-        held.append(line)
-        if len(held) >= MIN_LINES and (rolling >> 24) % ENDS_ONE_IN == 0:
-            out.append(held)
-            held = []
-    return [*out, held] if held else out
+    for line in [x + b"\n" for x in ended] + [last] * bool(last):
+        own = not line.isspace()
+        if not out or (own and worded):
+            out.append([])
+        out[-1].append(line)
+        worded |= own
+    return out
 
 
-def _candidate(chunk: list[bytes]) -> bytes | None:
-    """The chunk's content, if it has several lines with words and enough bytes."""
-    content = b"".join(chunk).strip()
-    return content if len(content) >= MIN_BYTES and sum(not x.isspace() for x in chunk) >= MIN_LINES else None
+def passages(text: bytes) -> list[tuple[int, int, bytes]]:
+    """First and last chunk of each passage, and its digest."""
+    spans = np.array([m.span() for m in _WORDS_OF_LINE.finditer(text)], np.int64).reshape(-1, 2)
+    start, end, n = spans[:, 0], spans[:, 1], np.arange(len(spans))
+    last = np.maximum(n + 1, np.searchsorted(end, start + MIN_BYTES))
+    first = np.minimum(n - 1, np.searchsorted(start, end - MIN_BYTES, "right") - 1)
+    found = {*zip(n[last < len(n)].tolist(), last[last < len(n)].tolist(), strict=True), *zip(first[first >= 0].tolist(), n[first >= 0].tolist(), strict=True)}
+    return [(a, b, blake2b(text[start[a] : end[b]], digest_size=20).digest()) for a, b in found]
 
 
-def _chunk_rows(docs: DataFrame, with_content: bool) -> DataFrame:
-    """``doc_id``, ``n`` (the chunk's number), ``digest`` and, if wanted, ``content``."""
+def _passage_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n`` and ``last`` (the passage's first and last chunk) and ``digest``."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            found = [(d, n, xxh3_128_digest(c), c) for d, t in zip(batch["doc_id"].to_pylist(), texts(batch), strict=True)
-                     for n, c in enumerate(map(_candidate, line_chunks(t))) if c is not None]
+            found = [(d, *p) for d, t in zip(batch["doc_id"].to_pylist(), texts(batch), strict=True) for p in passages(t)]
             if found:
-                columns = list(zip(*found, strict=True))[: 4 if with_content else 3]
-                types = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=False)], names=["doc_id", "n", "digest", "content"][: len(columns)])
+                types = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names=["doc_id", "n", "last", "digest"])
 
-    schema = "doc_id long, n long, digest binary" + ", content binary" * with_content
-    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(task, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(task, "doc_id long, n int, last int, digest binary")
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``chunks``: the numbers of its chunks that stand earlier in the corpus."""
-    place = F.struct("doc_id", "n")
-    contents = _chunk_rows(docs, True).groupBy("digest", "content").agg(F.min(place).alias("first"), F.count("*").alias("times"))
-    equal = contents.groupBy("digest").agg(F.first("first").alias("first"), F.sum("times").alias("times"), F.count("*").alias("contents"))
-    repeated = equal.where("contents = 1 and times > 1").select("digest", "first")
-    return (_chunk_rows(docs, False).join(repeated, "digest").where(place > F.col("first"))
-            .groupBy("doc_id").agg(F.collect_set("n").alias("chunks")))
+    """``doc_id`` and ``chunks``: the numbers of its chunks in passages that stand earlier in the corpus.
+
+    Where a passage overlaps its own first copy, that copy's chunks stay.
+    """
+    place, rows = F.struct("doc_id", "n"), _passage_rows(docs)
+    repeated = rows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    after_first = F.when(F.col("first.doc_id") == F.col("doc_id"), F.col("first.n") + F.col("last") - F.col("n") + 1)
+    gone = F.sequence(F.greatest("n", after_first), "last")
+    return (rows.join(repeated, "digest").where(place > F.col("first"))
+            .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(gone))).alias("chunks")))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with all columns and the long ``removed_lines``; repeated chunks are cut from ``text``.
+    """``docs`` with all columns and the long ``removed_lines``; repeated passages are cut from ``text``.
 
     A null text stays null, an empty one empty. Rows without id stay as they
     are. Rows with equal ids count as one document, whose first copy of a
-    chunk stays in each. A column ``removed_lines`` of the input is replaced.
+    passage stays in each. A column ``removed_lines`` of the input is replaced.
     """
     docs = docs.drop("removed_lines")
     owner, drops = unused(docs, "owner"), unused(docs, "drops")
@@ -109,6 +109,6 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cut chunks of lines from every document that an earlier document has too."""
+    """Cut passages of lines from every document that stand earlier in the corpus."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     return without_repeated_lines(docs.select("doc_id", "text"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from churnscope.llm import decontamination as dc
@@ -37,6 +39,27 @@ def test_chunks_restore_the_text_and_resist_shifts():
     assert len({b"".join(c) for c in parts} - shifted) < 5
 
 
+def test_short_shared_passages_go_wherever_they_start(spark):
+    rng, texts, wanted = random.Random(3), {}, {}
+    for n in range(120):
+        gap = "\n" * (1 + n % 2)
+        lines = [f"Passage {n} has a line {i}{' with quite a few more words in it' * (n % 3)}.{gap}" for i in range(2 + n % 5)]
+        shared = "".join(lines) if sum(map(len, lines)) > 90 else "".join(lines) * 3
+        before, after = own(1000 + n, rng.randrange(5)), own(2000 + n, rng.randrange(5))
+        texts[n], texts[1000 + n] = own(3000 + n, rng.randrange(5)) + shared, before + shared + after
+        wanted[n], wanted[1000 + n] = None, before + after
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in rl.without_repeated_lines(docs).collect()}
+    assert {n: t for n, t in got.items() if n >= 1000} == {n: t for n, t in wanted.items() if n >= 1000}
+
+
+def test_the_first_copy_stays_where_a_line_repeats_at_once(spark):
+    line = "The same line of this length stands here again and again.\n"
+    docs = spark.createDataFrame([(1, line * 5), (2, line * 2 + "end")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in rl.without_repeated_lines(docs).collect()}
+    assert got == {1: (line * 2, 3), 2: ("end", 2)}
+
+
 QUESTION = "Every morning the baker Anna sells 12 loaves for 3 dollars each, then Anna gives 12 rolls away; how much money does Anna have?"
 
 

@@ -6,6 +6,10 @@ all its words. Neighbouring windows mostly share their anchor, so they travel
 together: one exchange by anchor brings equal windows into one task at a few
 bytes each. Windows that repeat within a task's own documents are settled
 before it, so that a passage found everywhere is sent once a batch.
+
+This happens twice. First all windows meet with a short checksum, which finds
+every repeated window and, by chance, some others. Only those found meet again,
+with two independent 64-bit hashes of their words, which decide.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -25,8 +30,9 @@ ANCHOR = 4
 BATCH_BYTES = 8 << 20
 
 _ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-_SENT = "bucket int, anchors binary, sizes binary, docs binary, starts binary, checks binary, removed_docs binary, removed_starts binary"
-_TYPES = {"anchors": np.uint64, "sizes": np.uint8, "docs": np.int64, "starts": np.uint32, "checks": np.uint32, "removed_docs": np.int64, "removed_starts": np.uint32}
+_TYPES = {"sizes": np.uint8, "docs": np.int64, "starts": np.uint32, "found_docs": np.int64, "found_starts": np.uint32}
+#: What windows are compared by at first, and what decides.
+_SHORT, _WHOLE = {"checks": np.uint32}, {"wholes": np.uint64, "seconds": np.uint64}
 
 
 def _hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -47,23 +53,37 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _repeats(docs: np.ndarray, *keys: np.ndarray) -> np.ndarray:
-    """Whether a row with the same keys has a smaller document id."""
+def _repeats(docs: np.ndarray, *keys: np.ndarray, first_too: bool = False) -> np.ndarray:
+    """Whether a row with the same keys has a smaller document id, or with ``first_too`` any other."""
     order = np.lexsort((docs, *keys))
     new = np.zeros(len(docs), bool)
     new[:1] = True
     for key in keys:
         new[1:] |= np.diff(key[order]) != 0
     out = np.empty(len(docs), bool)
-    out[order] = docs[order] > docs[order][new][np.cumsum(new) - 1]
+    group, ordered = np.cumsum(new) - 1, docs[order]
+    largest = ordered[np.append(new[1:], True)[: len(docs)]][group] if first_too else ordered
+    out[order] = largest > ordered[new][group]
+    return out
+
+
+def _listed(starts: list[list[bytes]], sizes: np.ndarray, window: int) -> np.ndarray:
+    """Which words of all documents start a listed window."""
+    out = np.zeros(sizes.sum(), bool)
+    for parts, size, end in zip(starts, sizes, np.cumsum(sizes), strict=True):
+        own = np.frombuffer(b"".join(parts), "<u4").astype(np.int64)
+        out[end - size + own[own + window <= size]] = True
     return out
 
 
-def _send(docs: DataFrame, window: int, buckets: int, batch_bytes: int) -> DataFrame:
-    """Each batch's windows by bucket of their anchor, and its repeats settled so far."""
+def _send(docs: DataFrame, window: int, buckets: int, batch_bytes: int, decide: bool) -> DataFrame:
+    """Each batch's windows by bucket of their anchor, and those found so far; to ``decide``, only windows in ``starts``."""
+    checks = _WHOLE if decide else _SHORT
+    types = _TYPES | checks
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, batch_bytes):
+        wanted = (b.filter(pc.is_valid(b["starts"])) for b in batches) if decide else batches
+        for batch in chunks(wanted, batch_bytes):
             ids, split = batch["doc_id"].to_numpy(), [t.split() for t in texts(batch)]
             sizes = np.fromiter(map(len, split), np.int64, len(split))
             words = np.fromiter((xxh3_64_intdigest(w) for s in split for w in s), np.uint64, sizes.sum())
@@ -71,55 +91,68 @@ def _send(docs: DataFrame, window: int, buckets: int, batch_bytes: int) -> DataF
                 continue
             row = np.repeat(np.arange(len(ids)), sizes)
             inside = np.flatnonzero(row[: len(row) - window + 1] == row[window - 1 :])
+            if decide:
+                inside = inside[_listed(batch["starts"].to_pylist(), sizes, window)[inside]]
             start = (inside - (np.cumsum(sizes) - sizes)[row[inside]]).astype(np.uint32)
             doc, whole = ids[row[inside]], _hashes(words, window)[inside]
             anchor = _lowest(_hashes(words, min(ANCHOR, window)), window - min(ANCHOR, window) + 1)[inside]
-            known = _repeats(doc, whole)
-            doc_known, start_known = doc[known], start[known]
-            doc, start, anchor, check = doc[~known], start[~known], anchor[~known], (whole[~known] >> np.uint64(32)).astype(np.uint32)
+            if decide:
+                again = np.fromiter((xxh3_64_intdigest(w, 1) for s in split for w in s), np.uint64, len(words))
+                values = {"wholes": whole, "seconds": _hashes(again, window)[inside]}
+            else:
+                values = {"checks": (whole >> np.uint64(32)).astype(np.uint32)}
+            known = _repeats(doc, *values.values(), anchor)
+            found = known if decide else _repeats(doc, *values.values(), anchor, first_too=True)
+            doc_found, start_found = doc[found], start[found]
+            doc, start, anchor = doc[~known], start[~known], anchor[~known]
             new = np.ones(len(doc), bool)
             new[1:] = (np.diff(anchor) != 0) | (np.diff(doc) != 0) | (np.diff(start.astype(np.int64)) != 1)
             first = np.flatnonzero(new)
             first = np.sort(np.concatenate([np.arange(a, b, 255) for a, b in zip(first, np.append(first[1:], len(doc)), strict=True) if b - a > 255] + [first[np.diff(first, append=len(doc)) <= 255]])) if len(first) else first
             size, bucket = np.diff(first, append=len(doc)), (anchor[first] % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            bucket_known = doc_known % buckets
-            order_known = np.argsort(bucket_known, kind="stable")
-            check = check[np.argsort(np.repeat(bucket, size), kind="stable")]
-            runs = {"anchors": anchor[first][order], "sizes": size[order], "docs": doc[first][order], "starts": start[first][order]}
-            gone = {"removed_docs": doc_known[order_known], "removed_starts": start_known[order_known]}
-            n_runs, n_checks, n_gone = np.bincount(bucket, minlength=buckets), np.bincount(bucket, size, buckets).astype(np.int64), np.bincount(bucket_known, minlength=buckets)
-            cut = {k: _cut(v, n_runs, k) for k, v in runs.items()} | {"checks": _cut(check, n_checks, "checks")} | {k: _cut(v, n_gone, k) for k, v in gone.items()}
-            out = pa.record_batch([pa.array(range(buckets), pa.int32()), *(pa.array(cut[k], pa.binary()) for k in _TYPES)], names=["bucket", *_TYPES])
-            yield out.filter(pa.array(n_runs + n_gone > 0))
+            bucket_found = doc_found % buckets
+            order_found = np.argsort(bucket_found, kind="stable")
+            by_bucket = np.argsort(np.repeat(bucket, size), kind="stable")
+            runs = {"sizes": size[order], "docs": doc[first][order], "starts": start[first][order]}
+            gone = {"found_docs": doc_found[order_found], "found_starts": start_found[order_found]}
+            n_runs, n_checks, n_found = np.bincount(bucket, minlength=buckets), np.bincount(bucket, size, buckets).astype(np.int64), np.bincount(bucket_found, minlength=buckets)
+            cut = {k: _cut(v, n_runs, types[k]) for k, v in runs.items()} | {k: _cut(v[~known][by_bucket], n_checks, checks[k]) for k, v in values.items()} | {k: _cut(v, n_found, types[k]) for k, v in gone.items()}
+            out = pa.record_batch([pa.array(range(buckets), pa.int32()), *(pa.array(cut[k], pa.binary()) for k in types)], names=["bucket", *types])
+            yield out.filter(pa.array(n_runs + n_found > 0))
 
-    return docs.mapInArrow(task, _SENT)
+    return docs.mapInArrow(task, ", ".join(["bucket int", *(f"{k} binary" for k in types)]))
 
 
-def _cut(values: np.ndarray, sizes: np.ndarray, name: str) -> list[bytes]:
-    values, ends = values.astype(_TYPES[name]), np.cumsum(sizes)
+def _cut(values: np.ndarray, sizes: np.ndarray, kind: type) -> list[bytes]:
+    values, ends = values.astype(kind), np.cumsum(sizes)
     return [values[e - n : e].tobytes() for e, n in zip(ends, sizes, strict=True)]
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """``doc_id`` and ``starts`` (little-endian 32-bit word numbers) of windows that a smaller id has; several rows a document."""
+def _meet(docs: DataFrame, window: int, batch_bytes: int, decide: bool) -> DataFrame:
+    """``owner`` (a document) and ``starts``, lists of little-endian 32-bit word numbers, of windows found.
+
+    To ``decide``, these are the windows that a smaller id has; before, at
+    least all that several documents have.
+    """
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    checks = _WHOLE if decide else _SHORT
 
     def settle(table: pa.Table) -> pa.Table:
-        x = {k: np.frombuffer(b"".join(table[k].to_pylist()), t) for k, t in _TYPES.items()}
+        x = {k: np.frombuffer(b"".join(table[k].to_pylist()), t) for k, t in (_TYPES | checks).items()}
         sizes = x["sizes"].astype(np.int64)
         within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         doc = np.repeat(x["docs"], sizes)
-        gone = _repeats(doc, x["checks"], np.repeat(x["anchors"], sizes))
-        doc = np.concatenate((doc[gone], x["removed_docs"]))
-        start = np.concatenate(((np.repeat(x["starts"], sizes) + within)[gone], x["removed_starts"])).astype("<u4")
+        gone = _repeats(doc, *(x[k] for k in checks), first_too=not decide)
+        doc = np.concatenate((doc[gone], x["found_docs"]))
+        start = np.concatenate(((np.repeat(x["starts"], sizes) + within)[gone], x["found_starts"])).astype("<u4")
         order = np.argsort(doc, kind="stable")
         doc, start = doc[order], start[order]
         first = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1))
         return pa.table({"doc_id": pa.array(doc[first], pa.int64()), "starts": pa.array([s.tobytes() for s in np.split(start, first[1:])] if len(first) else [], pa.binary())})
 
-    return _send(docs, window, buckets, batch_bytes).groupBy("bucket").applyInArrow(settle, "doc_id long, starts binary")
+    found = _send(docs, window, buckets, batch_bytes, decide).groupBy("bucket").applyInArrow(settle, "doc_id long, starts binary")
+    return found.groupBy(F.col("doc_id").alias("owner")).agg(F.collect_list("starts").alias("starts"))
 
 
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -129,8 +162,14 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, batch_bytes
     Null and empty texts have no words. Rows without id keep all words; rows
     with equal ids count as one document and lose the same places.
     """
-    found = repeated_windows(docs, window, batch_bytes).groupBy("doc_id").agg(F.collect_list("starts").alias("starts")).withColumnRenamed("doc_id", "owner")
-    listed = docs.select(F.col("doc_id").cast("long"), "text").join(found, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "starts")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+
+    def listed(found: DataFrame) -> DataFrame:
+        # a left join both times, so that Spark exchanges the texts once
+        return docs.join(found, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "starts")
+
+    maybe = _meet(docs.where("doc_id is not null"), window, batch_bytes, False)
+    repeated = _meet(listed(maybe), window, batch_bytes, True)
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -147,7 +186,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, batch_bytes
                 left.append(b" ".join(words))
             yield pa.record_batch([batch["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(left, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
 
-    return listed.mapInArrow(task, "doc_id long, n_words long, n_removed long, text string")
+    return listed(repeated).mapInArrow(task, "doc_id long, n_words long, n_removed long, text string")
 
 
 def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

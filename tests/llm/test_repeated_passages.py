@@ -39,3 +39,10 @@ def test_empty_tables_and_rows_without_id(spark):
     docs = spark.createDataFrame([(None, "a b " * 20), (None, "a b " * 20), (3, "a b " * 20), (3, "a b " * 20)], "doc_id long, text string")
     assert rp.without_repeated_passages(docs.limit(0)).count() == 0
     assert [r.n_removed for r in rp.without_repeated_passages(docs).collect()] == [0] * 4
+
+
+def test_windows_with_the_same_short_checksum_stay(spark):
+    # two last words made up so that half of the window's hash agrees
+    texts = [f"one shared beginning of twelve words stands before a last word number {w}" for w in ("n282358", "n494798")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.text: r.n_removed for r in rp.without_repeated_passages(docs).collect()} == dict.fromkeys(texts, 0)

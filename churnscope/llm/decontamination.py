@@ -4,7 +4,8 @@ Numbers, names and units become typed placeholders. What is left, the
 template, is compared in windows of eight words through a hash join. Where
 windows in a row match, the values behind the placeholders must correspond one
 to one: a question asked anew with other values replaces each value everywhere
-by the same other value. All steps are DataFrame functions.
+by the same other value. Short questions without a telling window are compared
+whole, with their own values. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 WINDOW = 8
 #: A window needs so many words that are no placeholders.
 LITERAL_WORDS = 5
-#: Words of a question that must follow each other in the document; all, if it has fewer.
+#: Words of a question that must follow each other in the document; all telling windows, if it has no more.
 PASSAGE = 13
 #: Windows of questions that may be broadcast: 16 bytes each. More are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
@@ -46,21 +47,37 @@ def template(words: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(words, r"(?<=[@~])[^ ]+", ""), r"(?<![^ ])\p{N}[\p{N}_]*(?![^ ])", "0")
 
 
-def _windows(table: DataFrame, key: str, text: str) -> DataFrame:
+def _windows(table: DataFrame, key: str, text: str, length: int = WINDOW) -> DataFrame:
     """``key``, ``at`` and ``hash`` of each window of the text's template."""
-    words = table.select(key, F.split(template(marked(F.col(text))), " ").alias("words")).where(F.size("words") >= WINDOW)
-    places = F.sequence(F.lit(1), F.size("words") - (WINDOW - 1))
-    hashes = F.transform(places, lambda i: F.xxhash64(F.slice("words", i, WINDOW)))
+    words = table.select(key, F.split(template(marked(F.col(text))), " ").alias("words")).where(F.size("words") >= length)
+    places = F.sequence(F.lit(1), F.size("words") - (length - 1))
+    hashes = F.transform(places, lambda i: F.xxhash64(F.slice("words", i, length)))
     return words.select(key, F.posexplode(hashes).alias("at", "hash"))
 
 
 def _question_windows(questions: DataFrame) -> DataFrame:
-    """Windows of all questions that have enough literal words to mean something."""
-    words = questions.select("item_id", F.split(template(marked(F.col("text"))), " ").alias("words"))
-    literal = F.size(F.filter(F.slice("words", F.col("at") + 1, WINDOW), lambda w: ~w.isin("@", "~", "0")))
-    return (_windows(questions, "item_id", "text").join(words, "item_id")
-            .where(literal >= LITERAL_WORDS)
-            .select("item_id", "hash", F.col("at").alias("item_at"), F.size("words").alias("item_words")).distinct())
+    """Windows of all questions that have enough literal words to mean something.
+
+    A short question without any is one window of its own ``length``. A
+    capitalised first word is also taken for a name, as it is inside a
+    sentence. ``needed`` windows must be in a document.
+    """
+    size = F.size("words")
+    plain = questions.select("item_id", "text", F.split(template(marked(F.col("text"))), " ").alias("plain")).where("plain[0] != ''").withColumn("words", F.col("plain"))
+    quoted = plain.where(F.col("text").rlike(r"^[^\p{L}\p{N}]*\p{Lu}\p{Ll}")).withColumn("words", F.concat(F.array(F.lit("@")), F.slice("words", 2, size)))
+    both = plain.union(quoted)
+
+    def part(words: str) -> Column:
+        return F.slice(words, F.col("item_at") + 1, WINDOW)
+
+    telling = (both.where(size >= WINDOW).withColumn("item_at", F.explode(F.sequence(F.lit(0), size - WINDOW)))
+               .where(F.size(F.filter(part("plain"), lambda w: ~w.isin("@", "~", "0"))) >= LITERAL_WORDS)
+               .select("item_id", F.xxhash64(part("words")).alias("hash"), "item_at", size.alias("item_words"), F.lit(WINDOW).alias("length"), F.lit(False).alias("whole")))
+    whole = (both.where(size <= PASSAGE).join(telling.select("item_id").distinct(), "item_id", "left_anti")
+             .select("item_id", F.xxhash64("words").alias("hash"), F.lit(0).alias("item_at"), size.alias("item_words"), size.alias("length"), F.lit(True).alias("whole")))
+    found = telling.union(whole).distinct()
+    least = F.when(F.max("item_words") <= PASSAGE, F.countDistinct("item_at")).otherwise(PASSAGE - WINDOW + 1)
+    return found.join(found.groupBy("item_id").agg(least.alias("needed")), "item_id")
 
 
 def question_passages(docs: DataFrame, questions: DataFrame) -> DataFrame:
@@ -68,26 +85,31 @@ def question_passages(docs: DataFrame, questions: DataFrame) -> DataFrame:
 
     ``doc_id``, ``item_id``, ``first_word`` (in the document), ``n_words`` (of
     the question's template in a row), ``n_values`` (placeholders in there) and
-    ``same_values`` (no value differs). Null or empty texts and questions under
-    eight words match nothing. Rows with a null id are left out; repeated rows
+    ``same_values`` (no value differs). Null or empty texts match nothing,
+    short questions of few literal words only their own values. Rows with a null id are left out; repeated rows
     and several places give one row, that of the longest passage.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     questions = questions.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     wanted = _question_windows(questions)
+    said = _windows(docs, "doc_id", "text")
+    for (length,) in wanted.where(f"length != {WINDOW}").select("length").distinct().collect():  # twelve at most
+        said = said.union(_windows(docs, "doc_id", "text", length))
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
-    runs = (_windows(docs, "doc_id", "text").join(wanted, "hash")
-            .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-            .agg(F.min("item_at").alias("low"), F.max("item_at").alias("high"), F.countDistinct("item_at").alias("n"), F.first("item_words").alias("item_words")))
-    long = runs.where(f"n + {WINDOW - 1} >= least({PASSAGE}, item_words)")
+    runs = (said.join(wanted, "hash")
+            .groupBy("doc_id", "item_id", "length", "whole", (F.col("at") - F.col("item_at")).alias("shift"))
+            .agg(F.min("item_at").alias("low"), F.max("item_at").alias("high"), F.countDistinct("item_at").alias("n"), F.first("needed").alias("needed")))
+    long = runs.where("n >= needed")
     both = (long.join(docs, "doc_id").withColumn("said", F.split(marked(F.col("text")), " ")).drop("text")
             .join(questions.select("item_id", F.split(marked(F.col("text")), " ").alias("asked")), "item_id")
-            .withColumn("n_words", F.col("high") - F.col("low") + WINDOW))
+            .withColumn("n_words", F.col("high") - F.col("low") + F.col("length")))
     part = both.select(
-        "doc_id", "item_id", "n_words", (F.col("low") + F.col("shift")).alias("first_word"),
+        "doc_id", "item_id", "n_words", "whole", (F.col("low") + F.col("shift")).alias("first_word"),
         F.slice("said", F.col("low") + F.col("shift") + 1, F.col("n_words")).alias("said"),
         F.slice("asked", F.col("low") + 1, F.col("n_words")).alias("asked"))
+    first = F.when(F.col("said")[0].startswith("@") & ~F.col("asked")[0].startswith("@"), F.concat(F.lit("@"), F.col("asked")[0])).otherwise(F.col("asked")[0])
+    part = part.withColumn("asked", F.concat(F.array(first), F.slice("asked", 2, F.size("asked"))))
     pairs = F.array_distinct(F.filter(F.arrays_zip("asked", "said"), lambda p: p["asked"].rlike(r"^[@~\p{N}]")))
     checked = part.withColumn("pairs", pairs).withColumns({
         "n_values": F.size("pairs"),
@@ -96,7 +118,7 @@ def question_passages(docs: DataFrame, questions: DataFrame) -> DataFrame:
     one_to_one = (F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"]))) == F.size("pairs")) & (
         F.size(F.array_distinct(F.transform("pairs", lambda p: p["said"]))) == F.size("pairs"))
     best = F.max_by(F.struct("first_word", "n_words", "n_values", "same_values"), F.struct("n_words", -F.col("first_word")))
-    return checked.where(one_to_one).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    return checked.where(one_to_one & (F.col("same_values") | ~F.col("whole"))).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def without_questions(docs: DataFrame, questions: DataFrame) -> DataFrame:

@@ -84,3 +84,11 @@ def test_the_broadcast_and_the_shuffle_agree(spark, monkeypatch):
     first = dc.question_passages(docs, asked).collect()
     monkeypatch.setattr(dc, "BROADCAST_WINDOWS", 0)
     assert sorted(first) == sorted(dc.question_passages(docs, asked).collect()) and len(first) == 10
+
+
+def test_short_questions_are_found_inside_a_sentence(spark):
+    asked = {1: "What is the largest city of northern Norway?", 2: "Who wrote the first opera?", 3: "Add 12 and 30 and 7 and 5 now.", 4: "Which river runs past Anna and Boris and Clara to the sea?"}
+    texts = {n: f"On the first page they ask, {q} Then they go on." for n, q in asked.items()} | {5: "They say, Add 13 and 30 and 7 and 5 now.", 6: "Nobody wrote the first opera."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = dc.question_passages(docs, spark.createDataFrame(list(asked.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.same_values) for r in got} == {(n, n, True) for n in asked}

@@ -98,6 +98,7 @@ DEPENDS: dict[str, list[str]] = {
     "threshold_alerts": ["model_monitoring_run"],
     "monitoring_recommendations": ["model_monitoring_run"],
     "bronze_ingestion": [],
+    "resolve_people": [],
 }
 
 

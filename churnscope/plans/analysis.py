@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnscope.config import UTC, RunConfig
 from churnscope.ml import drift, prep
-from churnscope.operators import activity, matching, monitoring, profiling, quality
+from churnscope.operators import activity, matching, monitoring, people, profiling, quality
 from churnscope.plans.training_data import training_data
 from churnscope.plans.warehouse import warehouse
 from churnscope.sources.schemas import TABLES
@@ -152,6 +152,13 @@ def match_phone_or_email(spark: SparkSession, source_dir: str) -> DataFrame:
     return matching.match_phone_or_email(wh.extract("erp_customers"), wh.extract("crm_contacts"))
 
 
+def resolve_people(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which records of the four source systems are the same person."""
+    wh = warehouse(spark, source_dir)
+    return people.resolve_people(people.source_records(
+        *(wh.extract(t) for t in ("erp_customers", "crm_contacts", "app_sessions", "customer_notes"))))
+
+
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, source_dir)
     return quality.orphan_references({t: wh.extract(t) for t in TABLES})

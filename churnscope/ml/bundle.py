@@ -1,7 +1,7 @@
 """Saving and loading a churn-model bundle.
 
 A bundle is a folder holding the fitted model (Spark ML's own format, or the
-stump table of a boosted-stump model, or one sub-folder per ensemble member),
+trees of a tree ensemble, or one sub-folder per ensemble member),
 and a one-row ``meta`` table: the model's name and kind, the ordered model
 inputs, the scaler's medians and divisors, the importances and the fitted
 outlier caps.  Everything is written through Spark, so the folder can live on
@@ -13,12 +13,14 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import (GBTClassificationModel, LogisticRegressionModel,
                                        RandomForestClassificationModel)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.ml.models import AdaBoostModel, SparkModel, Stump
+from churnscope.ml.models import SparkModel
+from churnscope.ml.trees import Tree, TreeModel
 from churnscope.session import latest_version, new_version
 
 #: Written last in each version of a bundle.
@@ -30,6 +32,8 @@ SPARK_KINDS = {
     "LogisticRegressionModel": LogisticRegressionModel,
 }
 
+TREE_SCHEMA = ("tree int, odds boolean, size int, feature array<int>, threshold array<double>, "
+               "child array<int>, value array<double>, gain array<double>")
 META_SCHEMA = ("name string, kind string, inputs array<string>, median array<double>, "
                "divisor array<double>, importances array<double>, "
                "cap_features array<string>, cap_low array<double>, cap_high array<double>, "
@@ -69,8 +73,8 @@ class Bundle:
 def _kind(model) -> str:
     if isinstance(model, Ensemble):
         return "ensemble"
-    if isinstance(model, AdaBoostModel):
-        return "stumps"
+    if isinstance(model, TreeModel):
+        return "trees"
     return type(model.model).__name__
 
 
@@ -80,12 +84,10 @@ def _save_model(spark: SparkSession, model, path: str) -> None:
             _save_model(spark, m, os.path.join(path, f"member_{i}"))
             spark.createDataFrame([(_kind(m), m.name)], "kind string, name string") \
                 .write.parquet(os.path.join(path, f"member_{i}_kind"))
-    elif isinstance(model, AdaBoostModel):
-        rows = [(i, s.feature, s.threshold, s.left, s.right, s.alpha, model.size)
-                for i, s in enumerate(model.stumps)]
-        spark.createDataFrame(rows, "round int, feature int, threshold double, left int, "
-                                    "right int, alpha double, size int") \
-            .write.parquet(path)
+    elif isinstance(model, TreeModel):
+        rows = [(i, model.odds, model.size, *(v.tolist() for v in (t.feature, t.threshold, t.child, t.value, t.gain)))
+                for i, t in enumerate(model.trees)]
+        spark.createDataFrame(rows, TREE_SCHEMA).write.parquet(path)
     else:
         model.model.write().save(path)
 
@@ -98,11 +100,9 @@ def _load_model(spark: SparkSession, kind: str, path: str, name: str, weights=No
             members.append(_load_model(spark, k["kind"], os.path.join(path, f"member_{i}"),
                                        k["name"]))
         return Ensemble(members, list(weights), name)
-    if kind == "stumps":
-        rows = spark.read.parquet(path).orderBy("round").collect()
-        size = rows[0]["size"] if rows else 0
-        return AdaBoostModel(name, [Stump(r["feature"], r["threshold"], r["left"], r["right"],
-                                          r["alpha"]) for r in rows], size)
+    if kind == "trees":
+        rows = spark.read.parquet(path).orderBy("tree").collect()
+        return TreeModel(name, [Tree(*map(np.array, r[3:])) for r in rows], rows[0]["odds"], rows[0]["size"])
     return SparkModel(name, SPARK_KINDS[kind].load(path))
 
 

@@ -1,4 +1,4 @@
-"""The six churn classifiers, fitted with Spark ML on the prepared training rows.
+"""The six churn classifiers, fitted on the prepared training rows.
 
 Training rows carry ``vec`` (the scaled model inputs as an ML vector),
 ``features`` (the same as an array), ``label`` (double), ``weight`` (the
@@ -6,34 +6,35 @@ balanced class weight) and ``churn_label``.  Every fitted model scores a
 DataFrame to ``probability`` (class 1, in [0, 1]) and ``prediction``
 (1 iff probability > 0.5), and reports impurity importances when it has them.
 
-Spark ML trains each tree level (and each boosting round) as one distributed
-pass over the rows, so the fits scale with the cluster.  Two models Spark
-does not ship are composed from its parts:
-
-* randomised-split trees: a forest without bootstrap (every tree sees all
-  rows) and a random feature subset per node; Spark draws split candidates
-  from quantile bins, not uniformly at random, so the trees are less random
-  than classic extremely randomised trees;
-* AdaBoost (discrete SAMME, two classes) of depth-1 trees: one distributed
-  histogram aggregate per round over inputs binned once at quantile cut
-  points (as Spark's own trees bin them), with the row weights kept as a
-  periodically checkpointed column.
+The logistic regression is Spark ML's, fitted on all rows.  The five tree
+ensembles are grown by ``churnscope.ml.trees`` on a bounded sample.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.ml import trees
+from churnscope.ml.trees import Settings
+
 SEED = 42
 
+#: Job name -> how the trees are grown, in the order the leaderboard lists ties;
+#: the logistic regression has no trees.
+MODELS: dict[str, Settings | None] = {
+    "fit_random_forest": Settings("forest", 300, 15, min_split=5, min_leaf=2, balanced=True),
+    "fit_hist_boosting": Settings("curvature", 300, 10, min_leaf=20),
+    "fit_gradient_boosting": Settings("gradient", 200, 6, share=0.8),
+    "fit_extra_trees": Settings("drawn", 300, 15, min_split=5, balanced=True),
+    "fit_adaboost": Settings("stumps", 200, 1),
+    "fit_logistic": None,
+}
+
 
 def _outputs(est):
     return (est.setFeaturesCol("vec").setLabelCol("label")
@@ -64,150 +65,6 @@ class SparkModel:
         return [v / total for v in values] if total > 0 else values
 
 
-@dataclass
-class Stump:
-    feature: int | None  # None: the tree found no split and predicts ``left``
-    threshold: float
-    left: int
-    right: int
-    alpha: float
-
-    def predict(self, features: Column) -> Column:
-        if self.feature is None:
-            return F.lit(self.left)
-        return F.when(features[self.feature] <= F.lit(self.threshold),
-                      F.lit(self.left)).otherwise(F.lit(self.right))
-
-
-@dataclass
-class AdaBoostModel:
-    """Discrete SAMME boosting of stumps; scores with the stumps as expressions."""
-
-    name: str
-    stumps: list[Stump] = field(default_factory=list)
-    size: int = 0
-
-    def decision(self, features: Column) -> Column:
-        total = sum(s.alpha for s in self.stumps)
-        if total <= 0:
-            return F.lit(0.0)
-        votes = F.lit(0.0)
-        for s in self.stumps:
-            votes = votes + F.when(s.predict(features) == 1, s.alpha).otherwise(-s.alpha)
-        return votes / F.lit(total)
-
-    def score(self, df: DataFrame) -> DataFrame:
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-self.decision(F.col("features"))))
-        return (df.withColumn("probability", p.cast("double"))
-                .withColumn("prediction", (F.col("probability") > 0.5).cast("int")))
-
-    def importances(self) -> list[float] | None:
-        values = [0.0] * self.size
-        for s in self.stumps:
-            if s.feature is not None:
-                values[s.feature] += s.alpha
-        total = sum(values)
-        return [v / total for v in values] if total > 0 else None
-
-
-def _bin_edges(rows: DataFrame, size: int, bins: int) -> list[list[float]]:
-    """Per input: the distinct approximate quantile cut points (ascending)."""
-    probs = [i / bins for i in range(1, bins)]
-    long = rows.select(F.posexplode("features").alias("pos", "value"))
-    q = long.groupBy("pos").agg(F.percentile_approx("value", probs, 10000).alias("edges"))
-    # One row per model input: bounded by the input count.
-    found = {r["pos"]: sorted(set(r["edges"] or [])) for r in q.collect()}
-    return [found.get(i, []) for i in range(size)]
-
-
-def _best_stump(hist: list, edges: list[list[float]]) -> tuple[Stump, float]:
-    """The Gini-best 'x <= edge' split from per (input, bin) class weights,
-    with its weighted error rate."""
-    by_pos: dict[int, dict[int, tuple[float, float]]] = {}
-    for r in hist:
-        by_pos.setdefault(r["pos"], {})[r["bin"]] = (r["wp"], r["wn"])
-    total_p = sum(v[0] for v in next(iter(by_pos.values()), {}).values())
-    total_n = sum(v[1] for v in next(iter(by_pos.values()), {}).values())
-    total = total_p + total_n
-    best = None
-    for pos in sorted(by_pos):
-        cells = by_pos[pos]
-        lp = ln = 0.0
-        for k, edge in enumerate(edges[pos]):
-            cp, cn = cells.get(k, (0.0, 0.0))
-            lp, ln = lp + cp, ln + cn
-            rp, rn = total_p - lp, total_n - ln
-            left, right = lp + ln, rp + rn
-            if left <= 0 or right <= 0:
-                continue
-            gini = (left * (1 - (lp / left) ** 2 - (ln / left) ** 2)
-                    + right * (1 - (rp / right) ** 2 - (rn / right) ** 2))
-            if best is None or gini < best[0] - 1e-15:
-                best = (gini, pos, edge, int(lp > ln), int(rp > rn),
-                        (min(lp, ln) + min(rp, rn)) / total)
-    if best is None:
-        major = int(total_p > total_n)
-        return Stump(None, 0.0, major, major, 0.0), min(total_p, total_n) / max(total, 1e-300)
-    _, pos, edge, left, right, err = best
-    return Stump(pos, float(edge), left, right, 0.0), err
-
-
-def fit_adaboost(train: DataFrame, rounds: int = 200, learning_rate: float = 0.1,
-                 bins: int = 32, seed: int = SEED, refresh: int = 10) -> AdaBoostModel:
-    """Discrete SAMME with two classes and depth-1 trees.
-
-    Each round is one aggregate: the class weights per (input, bin) over the
-    pre-binned rows, reduced on the executors to a table of inputs x bins
-    rows; the split with the lowest weighted Gini impurity is the stump, and
-    its error rate comes from the same table.  alpha = lr x log((1 - err) /
-    err); misclassified rows gain exp(alpha).  A row's weight is
-    exp(sum of alpha over the stumps that misclassify it): kept as a column
-    that is checkpointed every ``refresh`` rounds, so the plan stays small.
-    """
-    size = len(train.select("features").first()[0])
-    edges = _bin_edges(train, size, bins)
-    edge_arr = F.array(*[F.array(*[F.lit(float(e)) for e in es]) if es
-                         else F.array().cast("array<double>") for es in edges])
-    binned = F.transform("features", lambda x, i: F.size(
-        F.filter(F.element_at(edge_arr, i + 1), lambda e: e < x)))
-    rows = train.select("features", "label", binned.alias("bins"),
-                        F.lit(0.0).alias("_e")).checkpoint()
-    model = AdaBoostModel("fit_adaboost", size=size)
-    y = F.col("label").cast("int")
-    pending: list[Stump] = []
-    for _ in range(rounds):
-        w = F.exp(_exponent(pending, y))
-        hist = (rows.select(y.alias("y"), w.alias("w"), F.posexplode("bins").alias("pos", "bin"))
-                .groupBy("pos", "bin").agg(
-                    F.sum(F.when(F.col("y") == 1, F.col("w")).otherwise(0.0)).alias("wp"),
-                    F.sum(F.when(F.col("y") != 1, F.col("w")).otherwise(0.0)).alias("wn"))
-                .collect())
-        stump, err = _best_stump(hist, edges)
-        if err <= 0:
-            stump.alpha = 1.0
-            model.stumps.append(stump)
-            break
-        if err >= 0.5:
-            if not model.stumps:
-                stump.alpha = 1.0
-                model.stumps.append(stump)
-            break
-        stump.alpha = learning_rate * math.log((1.0 - err) / err)
-        model.stumps.append(stump)
-        pending.append(stump)
-        if len(pending) >= refresh:
-            rows = rows.withColumn("_e", _exponent(pending, y)).checkpoint()
-            pending = []
-    return model
-
-
-def _exponent(stumps: list[Stump], y: Column) -> Column:
-    e = F.col("_e")
-    for s in stumps:
-        e = e + F.when(s.predict(F.col("features")) != y, s.alpha).otherwise(0.0)
-    return e
-
-
 def _weight_sum(train: DataFrame) -> float:
     return float(train.agg(F.sum("weight")).first()[0] or 1.0)
 
@@ -224,57 +81,8 @@ def fit_logistic(train: DataFrame, c: float = 1.0, seed: int = SEED) -> SparkMod
     return SparkModel("fit_logistic", lr.fit(train))
 
 
-def fit_random_forest(train: DataFrame, n_trees: int = 300, max_depth: int = 15,
-                      min_split: int = 5, seed: int = SEED) -> SparkModel:
-    """Balanced forest on bootstrap samples.
-
-    Spark has no "minimum rows to split a node"; the leaf minimum of 2 rows
-    already rules out splitting nodes of fewer than 4, so ``min_split`` of 3
-    or 4 adds nothing and 5 differs only on nodes of exactly 4 rows.  It is
-    kept in the signature so tuned settings read as they were chosen.
-    """
-    rf = _outputs(RandomForestClassifier(
-        numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=2,
-        featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, seed=seed,
-        cacheNodeIds=True, checkpointInterval=10)).setWeightCol("weight")
-    return SparkModel("fit_random_forest", rf.fit(train))
-
-
-def fit_extra_trees(train: DataFrame, n_trees: int = 300, max_depth: int = 15,
-                    seed: int = SEED) -> SparkModel:
-    rf = _outputs(RandomForestClassifier(
-        numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=1,
-        featureSubsetStrategy="sqrt", bootstrap=False, subsamplingRate=1.0, seed=seed,
-        cacheNodeIds=True, checkpointInterval=10)).setWeightCol("weight")
-    return SparkModel("fit_extra_trees", rf.fit(train))
-
-
-def fit_gradient_boosting(train: DataFrame, rounds: int = 200, max_depth: int = 6,
-                          learning_rate: float = 0.1, subsample: float = 0.8,
-                          seed: int = SEED) -> SparkModel:
-    gbt = _outputs(GBTClassifier(
-        maxIter=rounds, maxDepth=max_depth, stepSize=learning_rate,
-        subsamplingRate=subsample, seed=seed, cacheNodeIds=True, checkpointInterval=10))
-    return SparkModel("fit_gradient_boosting", gbt.fit(train))
-
-
-def fit_hist_boosting(train: DataFrame, rounds: int = 300, max_depth: int = 10,
-                      learning_rate: float = 0.1, bins: int = 255,
-                      seed: int = SEED) -> SparkModel:
-    """Boosting on histogram-binned inputs (Spark bins every tree's inputs
-    into ``maxBins`` quantile bins), leaves of at least 20 rows."""
-    gbt = _outputs(GBTClassifier(
-        maxIter=rounds, maxDepth=max_depth, stepSize=learning_rate, maxBins=bins,
-        minInstancesPerNode=20, seed=seed, cacheNodeIds=True, checkpointInterval=10))
-    return SparkModel("fit_hist_boosting", gbt.fit(train))
-
-
-# Query name -> fitting function, in the order the leaderboard lists ties.
-FITTERS: dict[str, Callable[[DataFrame], object]] = {
-    "fit_random_forest": fit_random_forest,
-    "fit_hist_boosting": fit_hist_boosting,
-    "fit_gradient_boosting": fit_gradient_boosting,
-    "fit_extra_trees": fit_extra_trees,
-    "fit_adaboost": fit_adaboost,
-    "fit_logistic": fit_logistic,
-}
+def fit(name: str, train: DataFrame, **changed) -> SparkModel | trees.TreeModel:
+    """One of the ``MODELS``, with some of its tree settings ``changed``."""
+    if MODELS[name] is None:
+        return fit_logistic(train)
+    return trees.fit_all(train, {name: replace(MODELS[name], **changed)})[name]

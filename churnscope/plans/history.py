@@ -85,7 +85,7 @@ def training_history(wh: Warehouse, cutoffs: tuple[dt.datetime, ...] = CUTOFFS)
         return reduce(DataFrame.unionByName, pool.map(one, cutoffs))
 
 
-def backtest(history: DataFrame, folder: str, fit=models.fit_random_forest) -> DataFrame:
+def backtest(history: DataFrame, folder: str) -> DataFrame:
     """How well the model and the rule foresee churn on the last cutoff of ``history``.
 
     The model learns from the earlier cutoffs alone. One row each for 'model',
@@ -96,7 +96,7 @@ def backtest(history: DataFrame, folder: str, fit=models.fit_random_forest) -> D
     rows = prep.to_vector(history).withColumn("label", F.col("churned").cast("double"))
     earlier = rows.where(F.col("cutoff") < last)
     weights = prep.class_weights(earlier, "churned").select("churned", "weight")
-    model = fit(earlier.join(F.broadcast(weights), "churned"))
+    model = models.fit("fit_random_forest", earlier.join(F.broadcast(weights), "churned"))
     scored = model.score(rows.where(F.col("cutoff") == last)).select("unified_customer_id", "churned", "probability", "churn_risk_score")
     scored = materialise(scored, folder)
     return (_judged(scored, "model", "probability", 0.5)

@@ -2,7 +2,7 @@
 
 Each ``fit_*`` job fits one classifier on the prepared training rows and
 scores the held-out customers.  ``cross_validate`` refits every classifier on
-five stratified folds; ``compare_models`` ranks them; ``grid_search`` tunes
+five stratified folds, all in one Spark job; ``compare_models`` ranks them; ``grid_search`` tunes
 the forest when the best model misses the accuracy target; ``soft_vote``
 blends the top three; ``select_final_model`` picks the model to ship;
 ``train_churn_model`` runs all of it and saves the bundle; and
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,8 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.ml import bundle as bundles
-from churnscope.ml import metrics, models
-from churnscope.ml import prep
+from churnscope.ml import metrics, models, prep, trees
 from churnscope.operators import scoring
 from churnscope.plans.training_data import TrainingData, training_data
 from churnscope.plans.warehouse import Warehouse, warehouse
@@ -34,10 +34,6 @@ from churnscope.session import materialise, new_run_dir, publish, published_dir
 
 ACCURACY_TARGET = 0.85
 FOLDS = 5
-# Independent fits submitted at once: model fits on small data spend most of
-# their time in job scheduling, so running several side by side fills the
-# executors; on a large cluster each fit's own stages already fill them.
-PARALLEL_FITS = 10
 # Forest grid: trees x maximum depth x minimum rows to split, in search order.
 GRID = [(t, d, s) for t in (300, 400) for d in (15, 20) for s in (3, 5)]
 PREDICTION_COLUMNS = ["unified_customer_id", "churn_label", "probability", "prediction"]
@@ -68,7 +64,7 @@ class Training:
     # -- single models -------------------------------------------------------
     def fitted(self, name: str):
         if name not in self._fitted:
-            self._fitted[name] = models.FITTERS[name](self.td.train)
+            self._fitted[name] = models.fit(name, self.td.train)
         return self._fitted[name]
 
     def held_out(self, name: str) -> DataFrame:
@@ -80,54 +76,19 @@ class Training:
         return self._held_out[name]
 
     # -- cross-validation ---------------------------------------------------
-    @staticmethod
-    def _fold_accuracy(train: DataFrame, fit, fold: int, **params) -> float:
-        rows = rebalance(train.where(F.col("fold") != fold))
-        model = fit(rows, **params)
-        return accuracy(model.score(train.where(F.col("fold") == fold)))
-
-    def fold_accuracies(self, fit, **params) -> list[float]:
-        # The five fits are independent Spark jobs; submitting them together
-        # keeps the executors busy while each fit waits on its own stages.
-        # The training rows are built (and written) once, before the threads.
-        train = self.td.train
-        with ThreadPoolExecutor(max_workers=FOLDS) as pool:
-            return list(pool.map(lambda k: self._fold_accuracy(train, fit, k, **params),
-                                 range(FOLDS)))
-
-    def _concurrent_folds(self, settings: list[tuple]) -> list[list[float]]:
-        """Fold accuracies for many (fit, params) settings, all folds of all
-        settings submitted together as concurrent Spark jobs."""
-        train = self.td.train
-        pairs = [(i, k) for i in range(len(settings)) for k in range(FOLDS)]
-
-        def one(pair):
-            i, k = pair
-            fit, params = settings[i]
-            return self._fold_accuracy(train, fit, k, **params)
-
-        with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-            accs = list(pool.map(one, pairs))
-        return [accs[i * FOLDS:(i + 1) * FOLDS] for i in range(len(settings))]
-
     @cached_property
     def cv(self) -> dict[str, list[float]]:
-        names = list(models.FITTERS)
-        folds = self._concurrent_folds([(models.FITTERS[n], {}) for n in names])
-        return dict(zip(names, folds))
+        return trees.fold_accuracies(self.td.train, models.MODELS, FOLDS)
 
     def fit_all(self) -> None:
-        """Fit the six classifiers and write their held-out predictions, concurrently."""
+        """Fit the six classifiers, the trees of all in one job, and write their held-out predictions."""
         train = self.td.train  # built and written once, before the threads
-
-        def one(name: str) -> DataFrame:
-            if name not in self._fitted:
-                self._fitted[name] = models.FITTERS[name](train)
-            return self.held_out(name)
-
-        todo = [n for n in models.FITTERS if n not in self._held_out]
-        with ThreadPoolExecutor(max_workers=max(len(todo), 1)) as pool:
-            list(pool.map(one, todo))
+        todo = {n: s for n, s in models.MODELS.items() if s and n not in self._fitted}
+        with ThreadPoolExecutor(len(models.MODELS)) as pool:
+            logistic = pool.submit(self.fitted, "fit_logistic")
+            self._fitted |= trees.fit_all(train, todo) if todo else {}
+            logistic.result()
+            list(pool.map(self.held_out, models.MODELS))
 
     def cross_validate(self) -> DataFrame:
         rows = [(name, accs) for name, accs in self.cv.items()]
@@ -144,7 +105,7 @@ class Training:
         """Held-out metrics of the six classifiers, which need no cross-validation."""
         self.fit_all()
         parts = [metrics.binary_metrics(self.held_out(n)).withColumn("model_name", F.lit(n))
-                 for n in models.FITTERS]
+                 for n in models.MODELS]
         return materialise(reduce(DataFrame.unionByName, parts),
                            os.path.join(self.wh.run_dir, "leaderboard"))
 
@@ -173,11 +134,9 @@ class Training:
     def grid_scores(self) -> list[tuple[int, int, int, float]]:
         if not self.grid_ran:
             return []
-        # The forest has no minimum of rows to split, so points that differ in it alone are one fit.
-        forests = list(dict.fromkeys((t, d) for t, d, _ in GRID))
-        folds = dict(zip(forests, self._concurrent_folds([
-            (models.fit_random_forest, {"n_trees": t, "max_depth": d}) for t, d in forests])))
-        return [(t, d, m, sum(folds[t, d]) / len(folds[t, d])) for t, d, m in GRID]
+        points = {str(p): replace(models.MODELS["fit_random_forest"], trees=p[0], depth=p[1], min_split=p[2]) for p in GRID}
+        found = trees.fold_accuracies(self.td.train, points, FOLDS)
+        return [(*p, sum(found[str(p)]) / FOLDS) for p in GRID]
 
     def grid_search(self) -> DataFrame:
         scores = self.grid_scores
@@ -194,7 +153,7 @@ class Training:
             return None
         i = max(range(len(scores)), key=lambda k: (scores[k][3], -k))
         t, d, s, _ = scores[i]
-        m = models.fit_random_forest(self.td.train, n_trees=t, max_depth=d, min_split=s)
+        m = models.fit("fit_random_forest", self.td.train, trees=t, depth=d, min_split=s)
         m.name = "tuned_random_forest"
         return m
 
@@ -367,7 +326,7 @@ def train_fallback_bundle(wh: Warehouse, path: str, seed: int = 42) -> None:
     rows = prep.to_vector(prep.apply_scaler(matrix, med, div)).withColumn(
         "label", F.col("churn_label").cast("double"))
     rows = rebalance(rows)
-    forest = models.fit_random_forest(rows, n_trees=300, max_depth=15, seed=seed)
+    forest = models.fit("fit_random_forest", rows, seed=seed)
     bundles.save(wh.spark, path, forest, "fallback_random_forest", med, div,
                  prep.MODEL_INPUTS, forest.importances(), caps)
 

@@ -61,41 +61,6 @@ def test_held_out_predictions_beat_chance(run, name):
     assert metrics.binary_metrics(held).first()["roc_auc"] > 0.5
 
 
-def test_adaboost_first_stump_is_the_gini_best_split(spark):
-    # Made-up rows for the test: two inputs, the label mostly follows x0 > 0.5.
-    rng = np.random.default_rng(7)
-    x = rng.random((200, 2))
-    y = ((x[:, 0] > 0.5) ^ (rng.random(200) < 0.1)).astype(float)
-    df = prep.to_vector(spark.createDataFrame(
-        [([float(a), float(b)], float(c)) for (a, b), c in zip(x, y)],
-        "features array<double>, label double"))
-    model = models.fit_adaboost(df, rounds=5, bins=32)
-    edges = models._bin_edges(df, 2, 32)
-    best = None
-    for j in range(2):
-        for e in edges[j]:
-            left = x[:, j] <= e
-            if left.all() or not left.any():
-                continue
-            g = 0.0
-            for side in (left, ~left):
-                p = y[side].mean()
-                g += side.sum() * (1 - p ** 2 - (1 - p) ** 2)
-            if best is None or g < best[0] - 1e-12:
-                best = (g, j, e)
-    first = model.stumps[0]
-    assert (first.feature, first.threshold) == (best[1], best[2])
-    assert all(s.alpha > 0 for s in model.stumps)
-    # Probability = sigmoid of the alpha-weighted vote over the alpha total.
-    scored = model.score(df).select("features", "probability").collect()
-    total = sum(s.alpha for s in model.stumps)
-    for r in scored[:20]:
-        f = r["features"]
-        vote = sum(s.alpha if (s.left if f[s.feature] <= s.threshold else s.right) == 1
-                   else -s.alpha for s in model.stumps)
-        assert r["probability"] == pytest.approx(1 / (1 + np.exp(-vote / total)), abs=1e-12)
-
-
 def test_ensemble_is_the_weighted_mean_of_members(run):
     a, b = run.fitted("fit_logistic"), run.fitted("fit_random_forest")
     ens = bundle.Ensemble([a, b], [2.0, 1.0])
@@ -107,20 +72,40 @@ def test_ensemble_is_the_weighted_mean_of_members(run):
         assert r["prediction"] == int(r["probability"] > 0.5)
 
 
-def test_bundle_reloads_and_scores_identically(spark, sf001, run, scratch):
+@pytest.mark.parametrize("kind", ["forest", "ensemble"])
+def test_bundle_reloads_and_scores_identically(spark, sf001, run, scratch, kind):
     wh = warehouse(spark, sf001)
     path = os.path.join(scratch, "bundle")
     med, div = run.td.scaler_arrays
-    forest = run.fitted("fit_random_forest")
-    bundle.save(spark, path, forest, "fit_random_forest", med, div, prep.MODEL_INPUTS,
-                forest.importances(), run.td.caps_map)
+    model = run.fitted("fit_random_forest")
+    if kind == "ensemble":
+        model = bundle.Ensemble([model, run.fitted("fit_logistic"), run.fitted("fit_adaboost")], [3.0, 2.0, 1.0])
+    bundle.save(spark, path, model, kind, med, div, prep.MODEL_INPUTS,
+                run.fitted("fit_random_forest").importances(), run.td.caps_map)
     assert bundle.exists(spark, path)
-    first = modelling.score_with_bundle(wh, path, "loaded").select(
-        "unified_customer_id", "churn_probability")
-    second = modelling.score_with_bundle(wh, path, "loaded").select(
-        "unified_customer_id", "churn_probability")
-    assert first.count() == wh.customer_features.count()
-    assert first.exceptAll(second).count() == 0
+    saved = bundle.load(spark, path).model.score(run.td.test).select("unified_customer_id", "probability")
+    fresh = dict(map(tuple, model.score(run.td.test).select("unified_customer_id", "probability").collect()))
+    assert dict(map(tuple, saved.collect())) == pytest.approx(fresh, abs=1e-12)
+    assert modelling.score_with_bundle(wh, path, "loaded").count() == wh.customer_features.count()
+
+
+def test_leaderboard_follows_from_the_predictions_and_folds(run):
+    board, folds = run.compare_models.collect(), {r.model_name: r for r in run.cross_validate().collect()}
+    assert sorted(r["rank"] for r in board) == [1, 2, 3, 4, 5, 6]
+    assert [r.model_name for r in sorted(board, key=lambda r: r["rank"])] == [r.model_name for r in sorted(board, key=lambda r: (-r.accuracy, r.model_name))]
+    for r in board:
+        own = metrics.binary_metrics(run.held_out(r.model_name)).first()
+        assert (r.accuracy, r.roc_auc) == pytest.approx((own.accuracy, own.roc_auc))
+        five = folds[r.model_name].fold_accuracies
+        assert len(five) == 5 and r.cv_mean == pytest.approx(np.mean(five)) and r.cv_std == pytest.approx(np.std(five))
+        assert np.mean(five) > 0.5
+
+
+def test_grid_tells_split_sizes_apart(run):
+    grid = run.grid_search().collect()
+    assert len(grid) in (0, 8) and sum(r.is_best for r in grid) == (1 if grid else 0)
+    importance = [r.importance for r in run.feature_importance().collect()]
+    assert importance == sorted(importance, reverse=True) and 0 < sum(importance) <= 1 + 1e-9
 
 
 def test_score_customers_trains_a_fallback_then_loads_it(spark, sf001, scratch):

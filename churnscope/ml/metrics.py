@@ -139,6 +139,19 @@ def roc_curve(scored: DataFrame, label: str = "churn_label",
                     _rate("cum_neg", N).alias("fpr"), _rate("cum_pos", P).alias("tpr"))
 
 
+def roc_curves(scored: DataFrame, by: str, label: str = "churn_label",
+               score: str = "probability") -> DataFrame:
+    """The ROC curve of each value of ``by``, such as a model's name, in one pass."""
+    counts = scored.groupBy(by, F.col(score).alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+    running = running_totals(counts, [F.col("score").desc()], ["pos", "neg"], by=[by])
+    totals = scored.groupBy(by).agg(F.count_if(F.col(label) == 1).alias("P"),
+                                    F.count_if(F.col(label) != 1).alias("N"))  # a row per curve
+    rate = {"fpr": F.try_divide("cum_neg", "N"), "tpr": F.try_divide("cum_pos", "P")}
+    return running.join(F.broadcast(totals), by).select(
+        by, F.col("score").alias("threshold"), *[v.cast("double").alias(k) for k, v in rate.items()])
+
+
 def pr_curve(scored: DataFrame, label: str = "churn_label",
              score: str = "probability") -> DataFrame:
     """Per distinct score t: precision and recall of 'score >= t'."""

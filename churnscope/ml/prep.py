@@ -146,14 +146,18 @@ def feature_matrix(df: DataFrame, inputs: list[str] = MODEL_INPUTS,
 def stratified_split(labelled: DataFrame, test_share: float = 0.2, seed: int = 42,
                      label: str = "churn_label", key: str = "unified_customer_id") -> DataFrame:
     """Adds ``split``: within each class the first ceil(share x n) rows by
-    MD5('seed:split:key') are 'test', the rest 'train'."""
-    h = F.md5(F.concat(F.lit(f"{seed}:split:"), F.col(key)))
-    ranked = ordered_rank(labelled.withColumn("_h", h), [label], ["_h", key], name="_rank")
+    MD5('seed:split:key') are 'test', the rest 'train'.
+
+    Only hashes are ranked. The last one of each class that still tests is sent
+    to all rows, which stay where they are.
+    """
+    place = F.struct(F.md5(F.concat(F.lit(f"{seed}:split:"), F.col(key))).alias("h"), F.col(key).alias("k"))
+    ranked = ordered_rank(labelled.select(label, place.alias("_last")), [label], ["_last"], name="_rank")
     sizes = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     cut = F.ceil(F.col("_n") * F.lit(str(test_share)).cast("decimal(10,6)"))
-    return (ranked.join(F.broadcast(sizes), label)
-            .withColumn("split", F.when(F.col("_rank") <= cut, "test").otherwise("train"))
-            .drop("_h", "_rank", "_n"))
+    last = ranked.join(F.broadcast(sizes), label).where(F.col("_rank") == cut).select(label, "_last")
+    return (labelled.join(F.broadcast(last), label)
+            .withColumn("split", F.when(place <= F.col("_last"), "test").otherwise("train")).drop("_last"))
 
 
 def assign_folds(train: DataFrame, k: int = 5, seed: int = 42, label: str = "churn_label",

@@ -133,20 +133,27 @@ def _snapshot(spark: SparkSession, source_dir: str, as_of: dt.datetime) -> DataF
     return monitoring.monitoring_snapshot(preds, as_of.date().isoformat())
 
 
-def model_monitoring_run(spark: SparkSession, source_dir: str,
-                         out_dir: str | None = None) -> DataFrame:
-    """Today's snapshot.
+def record_snapshot(preds: DataFrame, as_of: dt.datetime, out_dir: str) -> DataFrame:
+    """The day's snapshot of a predictions table.
 
     It is appended to the table ``history`` in ``out_dir``, and the alerts that
     it raises to the table ``alerts`` beside it; both last from run to run.
     """
-    out_dir = out_dir or os.path.join(published_dir(spark, source_dir), "monitoring")
-    snap = materialise(_snapshot(spark, source_dir, HISTORY_DAYS[0]), new_run_dir(spark, "snapshot"))
+    snap = materialise(monitoring.monitoring_snapshot(preds, as_of.date().isoformat()),
+                       new_run_dir(preds.sparkSession, "snapshot"))
     monitoring.append_history(snap, os.path.join(out_dir, "history"))
     monitoring.append_alerts(snap, os.path.join(out_dir, "alerts"))
     return snap
 
 
+def model_monitoring_run(spark: SparkSession, source_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Today's snapshot, recorded in ``out_dir``."""
+    preds = proxy_predictions(spark, source_dir, RunConfig(as_of=HISTORY_DAYS[0]))
+    return record_snapshot(preds, HISTORY_DAYS[0],
+                           out_dir or os.path.join(published_dir(spark, source_dir), "monitoring"))
+
+
 def threshold_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.threshold_alerts(_snapshot(spark, source_dir, HISTORY_DAYS[0]))
 

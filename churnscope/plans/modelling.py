@@ -175,6 +175,13 @@ class Training:
             "prediction", (F.col("probability") > 0.5).cast("int"))
         return materialise(out, os.path.join(self.wh.run_dir, "held_out_soft_vote"))
 
+    def roc_curves(self) -> DataFrame:
+        """ROC curves of the six classifiers and the ensemble on the held-out customers."""
+        self.fit_all()
+        held = {n: self.held_out(n) for n in models.MODELS} | {"soft_vote": self.soft_vote}
+        return metrics.roc_curves(reduce(DataFrame.unionByName, [
+            df.select(F.lit(n).alias("model_name"), "churn_label", "probability") for n, df in held.items()]), "model_name")
+
     @cached_property
     def ensemble_accuracy(self) -> float:
         return accuracy(self.soft_vote)
@@ -296,6 +303,10 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     return training(spark, source_dir).feature_importance()
 
 
+def model_roc_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    return training(spark, source_dir).roc_curves()
+
+
 def train_churn_model(spark: SparkSession, source_dir: str,
                       bundle_dir: str | None = None) -> DataFrame:
     """Run the weekly training, save the bundle, return the candidate table.

@@ -69,8 +69,16 @@ def new_run_dir(spark: SparkSession, label: str = "run") -> str:
 
 
 def published_dir(spark: SparkSession, source_dir: str) -> str:
-    """Where the jobs over ``source_dir`` leave what later sessions read: the
-    model, the monitoring history and the warehouse tables."""
+    """Where the jobs leave what later sessions read: the model, the monitoring
+    history and the warehouse tables.
+
+    The setting ``spark.churnscope.store`` names the folder. Set it where every
+    day's extracts land in a folder of their own, or each day would start with
+    an empty store: without it the folder follows from ``source_dir``.
+    """
+    store = spark.conf.get("spark.churnscope.store", None)
+    if store:
+        return store
     base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
     source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(base, "churnscope-published", source)

@@ -4,8 +4,9 @@ Numbers, names and units become typed placeholders. What is left, the
 template, is compared in windows of eight words through a hash join. Where
 windows in a row match, the values behind the placeholders must correspond one
 to one: a question asked anew with other values replaces each value everywhere
-by the same other value. Short questions without a telling window are compared
-whole, with their own values. All steps are DataFrame functions.
+by the same other value. Questions with too few telling windows, be they short or
+full of numbers, are compared whole, with their own values. All steps are DataFrame
+functions.
 """
 
 from __future__ import annotations
@@ -56,28 +57,32 @@ def _windows(table: DataFrame, key: str, text: str, length: int = WINDOW) -> Dat
 
 
 def _question_windows(questions: DataFrame) -> DataFrame:
-    """Windows of all questions that have enough literal words to mean something.
+    """Windows by which questions are looked up; ``needed`` of an item's must be in a document.
 
-    A short question without any is one window of its own ``length``. A
-    capitalised first word is also taken for a name, as it is inside a
-    sentence. ``needed`` windows must be in a document.
+    A window tells something if it has enough literal words. A question with too
+    few of these is looked up by its most literal window, or by all its words if
+    it has fewer than a window, and then compared ``whole``. A capitalised first
+    word is also taken for a name, as it is inside a sentence.
     """
     size = F.size("words")
     plain = questions.select("item_id", "text", F.split(template(marked(F.col("text"))), " ").alias("plain")).where("plain[0] != ''").withColumn("words", F.col("plain"))
     quoted = plain.where(F.col("text").rlike(r"^[^\p{L}\p{N}]*\p{Lu}\p{Ll}")).withColumn("words", F.concat(F.array(F.lit("@")), F.slice("words", 2, size)))
-    both = plain.union(quoted)
 
     def part(words: str) -> Column:
         return F.slice(words, F.col("item_at") + 1, WINDOW)
 
-    telling = (both.where(size >= WINDOW).withColumn("item_at", F.explode(F.sequence(F.lit(0), size - WINDOW)))
-               .where(F.size(F.filter(part("plain"), lambda w: ~w.isin("@", "~", "0"))) >= LITERAL_WORDS)
-               .select("item_id", F.xxhash64(part("words")).alias("hash"), "item_at", size.alias("item_words"), F.lit(WINDOW).alias("length"), F.lit(False).alias("whole")))
-    whole = (both.where(size <= PASSAGE).join(telling.select("item_id").distinct(), "item_id", "left_anti")
-             .select("item_id", F.xxhash64("words").alias("hash"), F.lit(0).alias("item_at"), size.alias("item_words"), size.alias("length"), F.lit(True).alias("whole")))
-    found = telling.union(whole).distinct()
-    least = F.when(F.max("item_words") <= PASSAGE, F.countDistinct("item_at")).otherwise(PASSAGE - WINDOW + 1)
-    return found.join(found.groupBy("item_id").agg(least.alias("needed")), "item_id")
+    literal = F.size(F.filter(part("plain"), lambda w: ~w.isin("@", "~", "0")))
+    windows = (plain.union(quoted).withColumn("item_at", F.explode(F.sequence(F.lit(0), F.greatest(size - WINDOW, F.lit(0)))))
+               .select("item_id", F.xxhash64(part("words")).alias("hash"), "item_at", size.alias("item_words"), F.least(size, F.lit(WINDOW)).alias("length"), literal.alias("literal")))
+    tells = (F.col("literal") >= LITERAL_WORDS) & (F.col("item_words") >= WINDOW)
+    enough = windows.groupBy("item_id").agg(
+        F.countDistinct(F.when(tells, F.col("item_at"))).alias("telling"), F.max("item_words").alias("most"),
+        F.max(F.struct("literal", -F.col("item_at"))).alias("best"))
+    enough = enough.select("item_id", "telling", (-F.col("best.col2")).alias("best_at"),
+                           F.when(F.col("most") <= PASSAGE, F.greatest("telling", F.lit(1))).otherwise(PASSAGE - WINDOW + 1).alias("needed"))
+    whole = F.col("telling") < F.col("needed")
+    return (windows.join(enough, "item_id").where(F.when(whole, F.col("item_at") == F.col("best_at")).otherwise(tells))
+            .select("item_id", "hash", "item_at", "item_words", "length", whole.alias("whole"), F.when(whole, 1).otherwise(F.col("needed")).alias("needed")).distinct())
 
 
 def question_passages(docs: DataFrame, questions: DataFrame) -> DataFrame:
@@ -86,24 +91,27 @@ def question_passages(docs: DataFrame, questions: DataFrame) -> DataFrame:
     ``doc_id``, ``item_id``, ``first_word`` (in the document), ``n_words`` (of
     the question's template in a row), ``n_values`` (placeholders in there) and
     ``same_values`` (no value differs). Null or empty texts match nothing,
-    short questions of few literal words only their own values. Rows with a null id are left out; repeated rows
-    and several places give one row, that of the longest passage.
+    questions of few literal words only their own values. Rows with a null id
+    are left out; repeated rows and several places give one row, that of the
+    longest passage.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     questions = questions.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     wanted = _question_windows(questions)
     said = _windows(docs, "doc_id", "text")
-    for (length,) in wanted.where(f"length != {WINDOW}").select("length").distinct().collect():  # twelve at most
+    for (length,) in wanted.where(f"length != {WINDOW}").select("length").distinct().collect():  # seven at most
         said = said.union(_windows(docs, "doc_id", "text", length))
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     runs = (said.join(wanted, "hash")
-            .groupBy("doc_id", "item_id", "length", "whole", (F.col("at") - F.col("item_at")).alias("shift"))
+            .groupBy("doc_id", "item_id", "item_words", "length", "whole", (F.col("at") - F.col("item_at")).alias("shift"))
             .agg(F.min("item_at").alias("low"), F.max("item_at").alias("high"), F.countDistinct("item_at").alias("n"), F.first("needed").alias("needed")))
     long = runs.where("n >= needed")
     both = (long.join(docs, "doc_id").withColumn("said", F.split(marked(F.col("text")), " ")).drop("text")
             .join(questions.select("item_id", F.split(marked(F.col("text")), " ").alias("asked")), "item_id")
-            .withColumn("n_words", F.col("high") - F.col("low") + F.col("length")))
+            .withColumn("low", F.when(F.col("whole"), 0).otherwise(F.col("low")))
+            .withColumn("n_words", F.when(F.col("whole"), F.col("item_words")).otherwise(F.col("high") - F.col("low") + F.col("length")))
+            .where("low + shift >= 0"))
     part = both.select(
         "doc_id", "item_id", "n_words", "whole", (F.col("low") + F.col("shift")).alias("first_word"),
         F.slice("said", F.col("low") + F.col("shift") + 1, F.col("n_words")).alias("said"),
@@ -118,7 +126,7 @@ def question_passages(docs: DataFrame, questions: DataFrame) -> DataFrame:
     one_to_one = (F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"]))) == F.size("pairs")) & (
         F.size(F.array_distinct(F.transform("pairs", lambda p: p["said"]))) == F.size("pairs"))
     best = F.max_by(F.struct("first_word", "n_words", "n_values", "same_values"), F.struct("n_words", -F.col("first_word")))
-    return checked.where(one_to_one & (F.col("same_values") | ~F.col("whole"))).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    return checked.where(F.when(F.col("whole"), F.col("asked") == F.col("said")).otherwise(one_to_one)).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def without_questions(docs: DataFrame, questions: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -103,7 +104,7 @@ class BpeWords(WordTokens):
     def tokens(self, word: bytes) -> list[int]:
         text = word.decode()
         core = text.rstrip(string.punctuation)
-        if not core.isalpha() or "Σ" in core or "<|" in text:
+        if not core.isalpha() or "Σ" in core or "<|" in text or not is_normalized("NFC", text):
             return self.whole.encode(text, add_special_tokens=False).ids
         tail = text[len(core) :]
         return self.part(core.lower()) + (self.part(tail) if tail else [])

@@ -92,3 +92,27 @@ def test_short_questions_are_found_inside_a_sentence(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = dc.question_passages(docs, spark.createDataFrame(list(asked.items()), "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id, r.same_values) for r in got} == {(n, n, True) for n in asked}
+
+
+def test_questions_full_of_numbers_are_found_with_their_own_values(spark):
+    asked = {
+        1: "Solve 3 x + 12 = 4 x - 7 and 5 y - 2 = 8 y + 1 and 6 z + 9 = 2 z - 3 for x, y and z.",
+        2: "What is 12 + 45 + 78 + 23 + 56 + 89 + 34 + 67 + 90 + 11 + 22 + 33 + 44 + 55?",
+        3: "12 is what percent of 60 and 15 of 75 and 18 of 90 and 21 of 105 and 24 of 120?",
+        4: "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17",
+    }
+    texts = {n: f"On some page they ask, {q} Then the text goes on as before." for n, q in asked.items()}
+    texts |= {10 + n: t.replace("12", "13") for n, t in texts.items()} | {20: asked[2][20:], 21: asked[3]}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = dc.question_passages(docs, spark.createDataFrame(list(asked.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(n, n) for n in asked} | {(21, 3)}
+
+
+def test_every_quoted_question_is_found(spark):
+    # made up at random from words, names, numbers and units
+    rng = random.Random(4)
+    kinds = [lambda: rng.choice(["how", "many", "the", "of", "train", "apples", "leaves", "then", "and", "left"]), lambda: str(rng.randrange(500)), lambda: rng.choice(["Anna", "Boris"]), lambda: f"{rng.randrange(9)} km"]
+    asked = {n: " ".join(rng.choices(kinds, (6, rng.randrange(1, 12), 1, 1))[0]() for _ in range(rng.randrange(3, 40))) + "?" for n in range(150)}
+    docs = spark.createDataFrame([(n, f"{own(n, 2)} Somebody asks, {q} {own(n + 500, 2)}") for n, q in asked.items()], "doc_id long, text string")
+    got = dc.question_passages(docs, spark.createDataFrame(list(asked.items()), "item_id long, text string"))
+    assert {(n, n) for n in asked} <= {(r.doc_id, r.item_id) for r in got.collect()}

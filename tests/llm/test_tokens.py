@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from itertools import combinations_with_replacement
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnscope.llm import packing, quality_rules, token_files
-from churnscope.llm.words import vocabulary
+from churnscope.llm.words import BpeWords, vocabulary
 
 BPE, PIECES = vocabulary("word_bpe_49k.json"), vocabulary("piece_bpe_32k.model")
 #: Made up: odd white space, accents, scripts, emoji, control strings, long and empty texts.
@@ -120,3 +121,12 @@ def test_empty_tables_and_null_ids(spark, docs, scratch):
         assert token_files.read_tokens(spark, f"{scratch}/{name}").count() == n
         assert quality_rules.quality_report(table, PIECES).count() == n
         assert packing.pack_documents(table, BPE, 1).select("doc_id").count() >= n
+
+
+def test_tokens_of_all_letters_equal_the_library():
+    path = vocabulary("word_bpe_49k.json")
+    words, library = BpeWords(path), Tokenizer.from_file(path)
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha() and not 0xD800 <= c < 0xE000]
+    said = [f"x{c}y" for c in letters] + letters + [unicodedata.normalize("NFD", w) for w in ("한국어", "Überraschung", "ἀρχή,", "Ünïcödé!")]
+    expected = library.encode_batch(said, add_special_tokens=False)
+    assert [w for w, e in zip(said, expected, strict=True) if words.tokens(w.encode()) != e.ids] == []

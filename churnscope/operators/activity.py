@@ -1,4 +1,4 @@
-"""Revenue momentum and login/complaint risk per customer."""
+"""Revenue momentum, login and complaint risk, and how long customers stay."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.config import RunConfig
-from churnscope.functions.columns import date_lit, exact_sum, norm, ts_lit, whole_days
+from churnscope.functions.columns import date_lit, dec, exact_sum, norm, ts_lit, whole_days
 from churnscope.functions.keys import exact_key, spread_key
 
 
@@ -65,3 +65,27 @@ def login_complaint_risk(dim: DataFrame, customers: DataFrame, contacts: DataFra
         F.timestamp_diff("MONTH", F.coalesce("_erp_created", "_crm_created"), as_of)
         .cast("bigint").alias("tenure_months"),
         risk.alias("risk_level"))
+
+
+def cohort_retention(fct_tx: DataFrame, until: dt.date) -> DataFrame:
+    """For customers by the month of their first transaction: how many still
+    transact in each month up to ``until``, and for how much.
+
+    Repeated invoices count once. Months without a transaction have a row too.
+    """
+    month = F.trunc("transaction_date", "month")
+    tx = (fct_tx.where(F.col("unified_customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+          .select("transaction_id", "unified_customer_id", month.alias("month"), "transaction_amount")
+          .dropDuplicates(["transaction_id"]))
+    monthly = tx.groupBy("unified_customer_id", "month").agg(F.sum(dec("transaction_amount", 38, 10)).alias("amount"))
+    first = monthly.groupBy("unified_customer_id").agg(F.min("month").alias("cohort_month"))
+    active = (monthly.join(first, "unified_customer_id").groupBy("cohort_month", "month")
+              .agg(F.count("*").alias("active"), F.sum("amount").cast("double").alias("revenue")))
+    last = F.trunc(date_lit(until), "month")
+    # a row per cohort and month: bounded by the calendar
+    sizes = active.where("month = cohort_month").select("cohort_month", F.col("active").alias("customers")).where(F.col("cohort_month") <= last)
+    spine = sizes.withColumn("month", F.explode(F.sequence("cohort_month", last, F.expr("interval 1 month"))))
+    count = F.coalesce("active", F.lit(0)).cast("bigint")
+    return spine.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "customers",
+        count.alias("active"), (count / F.col("customers")).alias("active_share"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"))

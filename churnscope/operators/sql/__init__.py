@@ -99,6 +99,7 @@ DEPENDS: dict[str, list[str]] = {
     "monitoring_recommendations": ["model_monitoring_run"],
     "bronze_ingestion": [],
     "resolve_people": [],
+    "cohort_retention": ["fct_transactions"],
 }
 
 

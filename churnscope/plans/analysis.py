@@ -140,6 +140,15 @@ def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.revenue_trend(wh.fct_transactions, wh.cfg)
 
 
+#: The last complete month of the extracts.
+LAST_MONTH = dt.date(2025, 12, 1)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long customers stay, by the month in which they came."""
+    return activity.cohort_retention(warehouse(spark, source_dir).fct_transactions, LAST_MONTH)
+
+
 def login_complaint_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, source_dir)
     return activity.login_complaint_risk(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnscope.config import UTC, RunConfig
 from churnscope.functions.columns import attach_row, date_lit, parse_date, parse_ts, ts_lit
-from churnscope.ml import metrics, models, prep
+from churnscope.ml import metrics, models, prep, trees
 from churnscope.plans.warehouse import Warehouse, warehouse
 from churnscope.session import materialise, new_run_dir
 
@@ -50,6 +50,11 @@ class PastWarehouse(Warehouse):
         return rows
 
 
+def past(wh: Warehouse, as_of: dt.datetime) -> PastWarehouse:
+    """The warehouse of an earlier date over the same extracts, built once."""
+    return wh.kept.setdefault(f"as of {as_of.date()}", PastWarehouse(wh.spark, wh.source_dir, RunConfig(as_of=as_of, run_ts=wh.cfg.run_ts), wh.fmt))
+
+
 def later_buyers(invoices: DataFrame, cutoff: dt.datetime, days: int = SILENT_DAYS) -> DataFrame:
     """Distinct ``erp_customer_id`` with any transaction from the cutoff to ``days`` - 1 days later."""
     posted = parse_date("posting_date")
@@ -58,10 +63,10 @@ def later_buyers(invoices: DataFrame, cutoff: dt.datetime, days: int = SILENT_DA
             .select(F.col("customer").alias("erp_customer_id")).distinct())
 
 
-def observed(past: Warehouse, invoices: DataFrame) -> DataFrame:
-    """One row for each customer known to ``past``: rule score, model inputs and the later outcome."""
-    cutoff = past.cfg.as_of
-    inputs = prep.interaction_features(past.customer_features)
+def observed(then: Warehouse, invoices: DataFrame) -> DataFrame:
+    """One row for each customer known to ``then``: rule score, model inputs and the later outcome."""
+    cutoff = then.cfg.as_of
+    inputs = prep.interaction_features(then.customer_features)
     stayed = later_buyers(invoices, cutoff).withColumn("stayed", F.lit(True))
     return (inputs.select("unified_customer_id", "erp_customer_id", "churn_risk_score", prep.feature_array(inputs).alias("features"))
             .join(stayed, "erp_customer_id", "left")
@@ -78,13 +83,18 @@ def training_history(wh: Warehouse, cutoffs: tuple[dt.datetime, ...] = CUTOFFS)
     folder = os.path.join(wh.run_dir, "churn_training_history")
 
     def one(cutoff: dt.datetime) -> DataFrame:
-        past = PastWarehouse(wh.spark, wh.source_dir, RunConfig(as_of=cutoff, run_ts=wh.cfg.run_ts), wh.fmt)
-        return materialise(observed(past, invoices), os.path.join(folder, f"known={cutoff.date()}"))
+        return materialise(observed(past(wh, cutoff), invoices), os.path.join(folder, f"known={cutoff.date()}"))
 
     with ThreadPoolExecutor(len(cutoffs)) as pool:
         return reduce(DataFrame.unionByName, pool.map(one, cutoffs))
 
 
+def fit_on(rows: DataFrame) -> trees.TreeModel:
+    """The churn forest on history rows, with both outcomes weighing the same."""
+    weights = prep.class_weights(rows, "churned").select("churned", "weight")
+    return models.fit("fit_random_forest", rows.join(F.broadcast(weights), "churned").withColumn("label", F.col("churned").cast("double")))
+
+
 def backtest(history: DataFrame, folder: str) -> DataFrame:
     """How well the model and the rule foresee churn on the last cutoff of ``history``.
 
@@ -93,11 +103,8 @@ def backtest(history: DataFrame, folder: str) -> DataFrame:
     60 or more. The scored rows are written to ``folder``.
     """
     last = F.lit(history.agg(F.max("cutoff")).first()[0])
-    rows = prep.to_vector(history).withColumn("label", F.col("churned").cast("double"))
-    earlier = rows.where(F.col("cutoff") < last)
-    weights = prep.class_weights(earlier, "churned").select("churned", "weight")
-    model = models.fit("fit_random_forest", earlier.join(F.broadcast(weights), "churned"))
-    scored = model.score(rows.where(F.col("cutoff") == last)).select("unified_customer_id", "churned", "probability", "churn_risk_score")
+    model = fit_on(history.where(F.col("cutoff") < last))
+    scored = model.score(history.where(F.col("cutoff") == last)).select("unified_customer_id", "churned", "probability", "churn_risk_score")
     scored = materialise(scored, folder)
     return (_judged(scored, "model", "probability", 0.5)
             .unionByName(_judged(scored, "rule", "churn_risk_score", RULE_FLAG - 1)))

@@ -342,14 +342,18 @@ def train_fallback_bundle(wh: Warehouse, path: str, seed: int = 42) -> None:
                  prep.MODEL_INPUTS, forest.importances(), caps)
 
 
+def model_rows(inputs: DataFrame, b: bundles.Bundle, *keep: str) -> DataFrame:
+    """Customers as a saved model reads them: capped, scaled inputs, and the columns to ``keep``."""
+    capped = prep.apply_caps(inputs, b.caps)
+    rows = capped.select("unified_customer_id", *keep, prep.feature_array(capped, b.inputs).alias("features"))
+    return prep.to_vector(prep.apply_scaler(rows, b.median, b.divisor))
+
+
 def score_with_bundle(wh: Warehouse, path: str, model_source: str) -> DataFrame:
     b = bundles.load(wh.spark, path)
-    feats = prep.apply_caps(prep.interaction_features(wh.customer_features), b.caps)
-    m = feats.select("unified_customer_id", "erp_customer_id", "email",
-                     "churn_risk_score", "engagement_health_score",
-                     prep.feature_array(feats, b.inputs).alias("features"))
-    m = prep.to_vector(prep.apply_scaler(m, b.median, b.divisor))
-    scored = b.model.score(m)
+    scored = b.model.score(model_rows(
+        prep.interaction_features(wh.customer_features), b,
+        "erp_customer_id", "email", "churn_risk_score", "engagement_health_score"))
     p = F.col("probability")
     return scored.select(
         "unified_customer_id", "erp_customer_id", "email",

@@ -100,6 +100,7 @@ DEPENDS: dict[str, list[str]] = {
     "bronze_ingestion": [],
     "resolve_people": [],
     "cohort_retention": ["fct_transactions"],
+    "quarantine_bad_rows": [],
 }
 
 

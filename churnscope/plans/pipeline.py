@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.config import RunConfig
-from churnscope.operators import census, quality
+from churnscope.operators import census, quality, quarantine
 from churnscope.plans.warehouse import Warehouse, warehouse
-from churnscope.session import new_run_dir, publish, published_dir
+from churnscope.session import ensure_utc, new_run_dir, publish, published_dir
 from churnscope.sources import bronze, export
 from churnscope.sources.extracts import read_extract
 from churnscope.sources.schemas import TABLES
@@ -87,5 +87,13 @@ def warehouse_build(spark: SparkSession, source_dir: str, out_dir: str | None =
     return built
 
 
+def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep bad rows of the extracts from the layers above; returns what was held back, and why."""
+    ensure_utc(spark)
+    extracts = {t: read_extract(spark, source_dir, t) for t in TABLES}
+    _, bad = quarantine.split_tables(extracts, new_run_dir(spark, "quarantine"))
+    return quarantine.quarantine_report(bad)
+
+
 def app_activity_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.app_activity(spark, source_dir, new_run_dir(spark, "app-activity"))

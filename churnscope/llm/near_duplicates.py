@@ -43,14 +43,15 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and ``bits`` of every document; no words give fingerprint zero."""
+    """``doc_id``, ``content`` (a hash of the text) and ``bits`` of every document; no words give fingerprint zero."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             bits = np.array([fingerprint(t, shingle) for t in texts(batch)], np.uint64)
-            yield pa.record_batch([batch["doc_id"], pa.array(bits.view(np.int64))], names=["doc_id", "bits"])
+            yield pa.record_batch([batch["doc_id"], batch["content"], pa.array(bits.view(np.int64))], names=["doc_id", "content", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(task, "doc_id long, bits long")
+    read = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("content"))
+    return read.mapInArrow(task, "doc_id long, content long, bits long")
 
 
 def triples(max_bits: int) -> list[tuple[int, ...]]:
@@ -136,18 +137,14 @@ def _neighbourhood_links(crowded: DataFrame, max_bits: int) -> DataFrame:
     flips = [sum(1 << b for b in c) for n in range(half + 1) for c in combinations(range(64), n)]
     signed = F.array(*(F.lit(x - (1 << 64) if x >> 63 else x) for x in flips))
     near_by = crowded.select("bits", F.explode(F.transform(signed, lambda flip: F.col("bits").bitwiseXOR(flip))).alias("between"))
-    first = near_by.groupBy("between").agg(F.min("bits").alias("first"))
-    return near_by.join(first, "between").where("bits > first").select(F.col("first").alias("a"), F.col("bits").alias("b")).distinct()
+    # of an odd distance, one side of a link takes the smaller half
+    close = F.bit_count(F.col("bits").bitwiseXOR(F.col("between"))) <= max_bits // 2
+    first = near_by.where(close).groupBy("between").agg(F.min("bits").alias("first"))
+    return near_by.join(first, "between").where("bits != first").select(F.col("first").alias("a"), F.col("bits").alias("b")).distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, most_together: int = MOST_TOGETHER) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
-
-    The component's id is the smallest document id reached over links. Null,
-    empty and blank texts have fingerprint zero and link to each other. A
-    document without id is linked, but names no component. Repeated rows each
-    give a row.
-    """
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, most_together: int) -> DataFrame:
+    """``doc_id``, ``content``, ``bits`` and ``component_id`` of every document."""
     folder = new_run_dir(docs.sparkSession, "fingerprints")
     own = materialise(fingerprints(docs, shingle), f"{folder}/documents")
     distinct = own.groupBy("bits").agg(F.min("doc_id").alias("first"))
@@ -159,13 +156,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, most_t
     classes = distinct.join(joined.withColumnRenamed("id", "bits"), "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     names = classes.groupBy("component").agg(F.min("first").alias("component_id"))
     by_bits = classes.join(names, "component").select("bits", "component_id")
-    return own.join(by_bits, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+    return own.join(by_bits, "bits")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, most_together: int = MOST_TOGETHER) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
+
+    The component's id is the smallest document id reached over links. Null,
+    empty and blank texts have fingerprint zero and link to each other. A
+    document without id is linked, but names no component. Repeated rows each
+    give a row.
+    """
+    return _grouped(docs, shingle, max_bits, most_together).select(
+        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents with the smallest id of their component, with all columns; rows without id stay."""
-    later = near_duplicates(docs, shingle, max_bits).where("doc_id > component_id").select("doc_id")
-    return docs.join(later.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents with the smallest id of their component, with all columns.
+
+    Of rows with the same id and text, one stays. Different texts that share an id
+    are judged each on its own; rows without id go only as such repeats.
+    """
+    later = _grouped(docs, shingle, max_bits, MOST_TOGETHER).where("doc_id > component_id")
+    row = {"_id": F.col("doc_id").cast("long"), "_content": F.xxhash64("text")}
+    gone = later.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content")).distinct()
+    return docs.withColumns(row).join(gone, ["_id", "_content"], "left_anti").dropDuplicates(["_id", "_content"]).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ def plain(text):
     return sum((2 * sum(h >> b & 1 for h in hashes) > len(hashes)) << b for b in range(64))
 
 
-def components(bits):
+def components(bits, distance=4):
     least = {i: i for i in bits}
-    pairs = [(a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= 4]
+    pairs = [(a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= distance]
     for _ in least:
         for a, b in pairs:
             least[a] = least[b] = min(least[a], least[b])
@@ -56,21 +56,29 @@ def test_every_reachable_pair_of_positions_has_a_triple():
     assert len(nd.triples(4)) == 20
 
 
-def test_crowded_fingerprints_link_like_all_pairs(spark):
+@pytest.mark.parametrize("distance", [1, 3, 4])
+def test_crowded_fingerprints_link_like_all_pairs(spark, distance):
     rng = np.random.default_rng(2)
     bits = {0: 0}
     for i in range(1, 60):
-        bits[i] = bits[int(rng.integers(i))] ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(1, 8), replace=False))
+        bits[i] = bits[int(rng.integers(i))] ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(1, distance + 4), replace=False))
     table = spark.createDataFrame([(b - (1 << 64) if b >> 63 else b,) for b in bits.values()], "bits long").distinct()
-    links = [(r.a % (1 << 64), r.b % (1 << 64)) for r in nd._neighbourhood_links(table, 4).collect()]
-    assert all((a ^ b).bit_count() <= 4 for a, b in links)
+    links = [(r.a % (1 << 64), r.b % (1 << 64)) for r in nd._neighbourhood_links(table, distance).collect()]
+    assert all((a ^ b).bit_count() <= distance for a, b in links)
     least = {b: b for b in bits.values()}
     for _ in least:
         for a, b in links:
             least[a] = least[b] = min(least[a], least[b])
-    want = components(bits)
+    want = components(bits, distance)
     assert len(set(least.values())) == len(set(want.values()))
 
 
+def test_repeated_ids(spark):
+    one, other = " ".join(f"a{i}" for i in range(40)), " ".join(f"b{i}" for i in range(40))
+    rows = [(1, one, "x"), (1, one, "x"), (2, one, "y"), (2, other, "z"), (2, other, "z"), (3, one, "x"), (None, other, "n"), (None, other, "n")]
+    kept = nd.without_near_duplicates(spark.createDataFrame(rows, "doc_id int, text string, component_id string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one, "x"), (2, other, "z"), (None, other, "n")], key=str)
+
+
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from churnscope.ml import bundle
 from churnscope.ml import trees as tr
 
 
@@ -117,3 +118,19 @@ def test_many_values_share_bins():
 def test_no_rows_to_learn_from(spark):
     with pytest.raises(ValueError, match="no labelled rows"):
         tr.fit_all(spark.createDataFrame([], "features array<double>, label double"), {"m": tr.Settings("forest", 3, 2)})
+
+
+@pytest.mark.parametrize("arrow", ["true", "false"])
+def test_fitted_trees_score_and_save_however_rows_are_fetched(spark, scratch, arrow):
+    x, y = rows(200)
+    train = spark.createDataFrame([(r.tolist(), float(v)) for r, v in zip(x, y, strict=True)], "features array<double>, label double")
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    kept = spark.conf.get(setting)
+    spark.conf.set(setting, arrow)
+    try:
+        model = tr.fit_all(train, {"m": tr.Settings("gradient", 5, 3)})["m"]
+    finally:
+        spark.conf.set(setting, kept)
+    bundle.save(spark, scratch, model, "m", [], [], [], model.importances(), {})
+    assert ((model.probability(x) > 0.5) == y).mean() > 0.75
+    assert bundle.load(spark, scratch).model.probability(x).tolist() == model.probability(x).tolist()

@@ -134,3 +134,18 @@ def test_fitted_trees_score_and_save_however_rows_are_fetched(spark, scratch, ar
     bundle.save(spark, scratch, model, "m", [], [], [], model.importances(), {})
     assert ((model.probability(x) > 0.5) == y).mean() > 0.75
     assert bundle.load(spark, scratch).model.probability(x).tolist() == model.probability(x).tolist()
+
+
+@pytest.mark.parametrize("kind", ["forest", "drawn"])
+def test_only_tried_inputs_are_searched(monkeypatch, kind):
+    x, y = rows(400, width=25)
+    name = "_drawn" if kind == "drawn" else "_searched"
+    search, searched = getattr(tr, name), []
+
+    def counted(data, own, node, inputs, *rest):
+        searched.append(inputs.size)
+        return search(data, own, node, inputs, *rest)
+
+    monkeypatch.setattr(tr, name, counted)
+    tree = next(tr.ensemble(tr.Inputs(x), y, np.ones(len(y)), tr.Settings(kind, 1, 15, min_split=5)))
+    assert 0 < sum(searched) < len(tree.value) * 25 / 2

@@ -28,6 +28,8 @@ from churnscope.session import new_run_dir
 MAX_BITS = 16
 BLOCK_TOKENS = 1 << 18
 LANE_TOKENS = 128
+#: Text tokenised at once in a task, in which each distinct word is looked up once.
+TEXT_BYTES = 8 << 20
 
 BLOCKS = "part int, before long, doc_ids array<long>, doc_tokens array<long>, checkpoints array<long>, bits binary"
 
@@ -123,17 +125,20 @@ def _tokenise(docs: DataFrame, vocabulary_path: str, end_id: int) -> DataFrame:
             held.clear()
             return pa.record_batch([[part], [before], [doc_ids], [sizes], [_planes(ids)], [counted]], schema=schema)
 
-        for batch in chunks(batches):
+        for batch in chunks(batches, TEXT_BYTES):
             ids, sizes = bpe_words(vocabulary_path).encode(texts(batch))
             ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
             seen = np.bincount(ids, minlength=len(counts))
             seen[: len(counts)] += counts
             counts = seen
-            held.append((batch["doc_id"].to_pylist(), ids, sizes))
-            size = sum(len(x[1]) for x in held)
-            if size >= BLOCK_TOKENS:
-                yield rows(None)
-                before += size
+            doc_ids, ends = batch["doc_id"].to_pylist(), np.cumsum(sizes)
+            cuts = np.flatnonzero(np.diff(ends // BLOCK_TOKENS, prepend=-1, append=-1))
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                held.append((doc_ids[a:b], ids[ends[a] - sizes[a] : ends[b - 1]], sizes[a:b]))
+                size = sum(len(x[1]) for x in held)
+                if size >= BLOCK_TOKENS:
+                    yield rows(None)
+                    before += size
         yield rows(counts.tolist())
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnscope.llm import packing, quality_rules, token_files
-from churnscope.llm.words import BpeWords, vocabulary
+from churnscope.llm.words import BpeWords, WordTokens, vocabulary
 
 BPE, PIECES = vocabulary("word_bpe_49k.json"), vocabulary("piece_bpe_32k.model")
 #: Made up: odd white space, accents, scripts, emoji, control strings, long and empty texts.
@@ -114,6 +114,16 @@ def test_token_files_give_back_all_documents_in_order(spark, docs, scratch):
         start += len(ids)
 
 
+def test_blocks_stay_small_however_much_text_is_tokenised_at_once(spark, scratch):
+    said = "a b c d e f g h " * 2000
+    docs = spark.range(150).select(F.col("id").alias("doc_id"), F.lit(said).alias("text")).coalesce(1)
+    token_files.write_tokens(docs, BPE, 1, f"{scratch}/t", f"{scratch}/s")
+    blocks = spark.read.parquet(f"{scratch}/t/blocks").select("doc_tokens").collect()
+    assert sum(len(b[0]) for b in blocks) == 150 and max(sum(b[0]) for b in blocks) <= 2 * token_files.BLOCK_TOKENS + 16_001
+    got = token_files.read_tokens(spark, f"{scratch}/t").orderBy("doc_id").collect()
+    assert [(r.start, r.n_tokens, crc(expected_ids(said)) == zlib.crc32(r.ids)) for r in got[::50]] == [(16_001 * i, 16_001, True) for i in range(0, 150, 50)]
+
+
 def test_empty_tables_and_null_ids(spark, docs, scratch):
     none, odd = docs.limit(0), docs.withColumn("doc_id", F.lit(None).cast("long"))
     for name, table, n in (("none", none, 0), ("odd", odd, len(TEXTS))):
@@ -130,3 +140,35 @@ def test_tokens_of_all_letters_equal_the_library():
     said = [f"x{c}y" for c in letters] + letters + [unicodedata.normalize("NFD", w) for w in ("한국어", "Überraschung", "ἀρχή,", "Ünïcödé!")]
     expected = library.encode_batch(said, add_special_tokens=False)
     assert [w for w, e in zip(said, expected, strict=True) if words.tokens(w.encode()) != e.ids] == []
+
+
+def test_new_words_are_learnt_together_and_once():
+    class Lengths(WordTokens):
+        learnt = []
+
+        def learn(self, words):
+            self.learnt.append(words.to_pylist())
+            return super().learn(words)
+
+        def tokens(self, word):
+            return list(word)
+
+    words, said = Lengths(), [b" one two\x0b\none ", b"", b"two\x1cthree\tone"]
+    for _ in range(2):
+        rows, count = words.rows(said)
+        ids, size = words.expand(rows)
+        assert count.tolist() == [len(x.split()) for x in said]
+        assert bytes(ids.tolist()) == b"".join(w for x in said for w in x.split())
+        assert size.tolist() == [len(w) for x in said for w in x.split()]
+    assert words.learnt == [["one", "two", "two\x1cthree"]]
+
+
+def test_texts_tokenised_together_equal_the_library():
+    words, library = BpeWords(BPE), Tokenizer.from_file(BPE)
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha() and not 0xD800 <= c < 0xE000]
+    said = [t or "" for t in TEXTS] + ["Word word, WORD!! İstanbul, ΟΔΟΣ; x<|endoftext|> Été été. ÉTÉ"] + [f"x{c}y" for c in letters] + letters
+    said += [unicodedata.normalize("NFD", w) for w in ("한국어", "Überraschung", "ἀρχή,", "Ünïcödé!")]
+    expected = [e.ids for e in library.encode_batch(said, add_special_tokens=False)]
+    for _ in range(2):
+        ids, sizes = words.encode([t.encode() for t in said])
+        assert [t for t, x, e in zip(said, np.split(ids, np.cumsum(sizes)[:-1]), expected, strict=True) if x.tolist() != e] == []

@@ -7,8 +7,10 @@ import os
 import duckdb
 import pytest
 
+from churnscope.config import RunConfig
 from churnscope.operators.sql import reference_sql
 from churnscope.plans import history
+from churnscope.plans.warehouse import Warehouse
 from churnscope.sources.schemas import TABLES
 
 from .compare import _norm, close
@@ -59,3 +61,22 @@ def test_backtest_counts_the_later_outcomes(spark, sf001, rows):
     assert got["model"].customers == len(last)
     if 30 <= gone.sum() <= len(last) - 30:
         assert got["model"].roc_auc > 0.5
+
+
+def test_app_extracts_are_read_once_for_all_dates(spark, sf001):
+    class Counted(Warehouse):
+        reads = []
+
+        def extract(self, table):
+            self.reads.append(table)
+            return super().extract(table)
+
+    wh = Counted(spark, sf001)
+    activity = history.app_activity(wh, history.CUTOFFS, os.path.join(wh.run_dir, "activity"))
+    assert sorted(wh.reads) == ["app_events", "app_sessions"]
+    columns = ["customer_email", "engagement_date", "session_count", "avg_session_duration_seconds", "device_types_used", "event_count", "unique_event_types"]
+    for cutoff in history.CUTOFFS[::3]:
+        alone, shared = (history.PastWarehouse(spark, sf001, RunConfig(as_of=cutoff)) for _ in range(2))
+        shared.activity = activity
+        want, got = (sorted(map(tuple, w.fct_digital_engagement.select(columns).collect()), key=str) for w in (alone, shared))
+        assert got == want and want
